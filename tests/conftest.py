@@ -54,7 +54,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, bytes | bytearray):
         return bytes(v)
     return v
@@ -67,11 +67,7 @@ def _key(row):
 def normalized(rows) -> list[tuple]:
     out = []
     for r in rows:
-        if hasattr(r, "asDict"):
-            r = tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in r)
-        else:
-            r = tuple(_norm(x) for x in r)
-        out.append(r)
+        out.append(tuple(_norm(x) for x in r))
     return sorted(out, key=_key)
 
 
