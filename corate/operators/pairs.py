@@ -42,37 +42,50 @@ def weighted_ratings(rated: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
-def _blocked(weighted: DataFrame, block_rows: int) -> DataFrame:
+def _blocked(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = ()) -> DataFrame:
     """Attach block-pair join keys, replicating entries of heavy users."""
     heavy = (weighted.groupBy("user_id").agg(F.count(F.lit(1)).alias("entries"))
              .where(F.col("entries") > block_rows)
              .select("user_id", F.ceil(F.col("entries") / F.lit(block_rows))
                      .cast("int").alias("blocks")))
     k = F.coalesce(F.col("blocks"), F.lit(1))
-    blk = F.pmod(F.xxhash64("movie_id", "rating"), k).cast("int")
+    blk = F.pmod(F.xxhash64("movie_id", "rating", *carry), k).cast("int")
+    keep = ["user_id", "movie_id", "rating", "weight", *carry]
     return (weighted.join(heavy, "user_id", "left")
-            .select("user_id", "movie_id", "rating", "weight",
-                    blk.alias("blk"), k.alias("k"))
+            .select(*keep, blk.alias("blk"), k.alias("k"))
             .select("*", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("other"))
-            .select("user_id", "movie_id", "rating", "weight", "blk", "other",
+            .select(*keep, "blk", "other",
                     (F.least("blk", "other") * F.col("k") + F.greatest("blk", "other"))
                     .alias("block_pair")))
 
 
-def weighted_co_ratings(weighted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def _pair_join(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = (),
+               condition=None) -> DataFrame:
+    """Self-join of blocked entries on (user, block pair) with movie_a < movie_b.
+
+    ``condition(a, b)`` may add a predicate on the two sides' carried columns,
+    which is evaluated inside the join so unwanted pairs are never produced.
+    """
+    side = _blocked(weighted, block_rows, carry)
+    a, b = side.alias("a"), side.alias("b")
+    on = ((F.col("a.user_id") == F.col("b.user_id"))
+          & (F.col("a.block_pair") == F.col("b.block_pair"))
+          & (F.col("a.movie_id") < F.col("b.movie_id"))
+          & ((F.col("a.blk") != F.col("b.blk")) | (F.col("a.blk") == F.col("a.other"))))
+    if condition is not None:
+        on = on & condition(lambda c: F.col(f"a.{c}"), lambda c: F.col(f"b.{c}"))
+    return a.join(b, on)
+
+
+def weighted_co_ratings(weighted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                        carry: tuple[str, ...] = (), condition=None) -> DataFrame:
     """Co-ratings of weighted entries: (user_id, movie_a, movie_b, rating_a, rating_b, weight).
 
     ``weight`` is the number of row-level co-ratings the line stands for.
+    Carried columns come out as ``<name>_a`` and ``<name>_b``.
     """
-    side = _blocked(weighted, block_rows)
-    a, b = side.alias("a"), side.alias("b")
-    joined = a.join(
-        b,
-        (F.col("a.user_id") == F.col("b.user_id"))
-        & (F.col("a.block_pair") == F.col("b.block_pair"))
-        & (F.col("a.movie_id") < F.col("b.movie_id"))
-        & ((F.col("a.blk") != F.col("b.blk")) | (F.col("a.blk") == F.col("a.other"))),
-    )
+    joined = _pair_join(weighted, block_rows, carry, condition)
+    extra = [F.col(f"{s}.{c}").alias(f"{c}_{s}") for c in carry for s in ("a", "b")]
     return joined.select(
         F.col("a.user_id").alias("user_id"),
         F.col("a.movie_id").alias("movie_a"),
@@ -80,6 +93,7 @@ def weighted_co_ratings(weighted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROW
         F.col("a.rating").alias("rating_a"),
         F.col("b.rating").alias("rating_b"),
         (F.col("a.weight") * F.col("b.weight")).alias("weight"),
+        *extra,
     )
 
 
@@ -90,16 +104,7 @@ def co_rated_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     into its row pairs locally after the join (two streaming explodes, so no
     single array grows beyond one group of copies).
     """
-    weighted = weighted_ratings(rated_rows(ratings))
-    side = _blocked(weighted, block_rows)
-    a, b = side.alias("a"), side.alias("b")
-    joined = a.join(
-        b,
-        (F.col("a.user_id") == F.col("b.user_id"))
-        & (F.col("a.block_pair") == F.col("b.block_pair"))
-        & (F.col("a.movie_id") < F.col("b.movie_id"))
-        & ((F.col("a.blk") != F.col("b.blk")) | (F.col("a.blk") == F.col("a.other"))),
-    )
+    joined = _pair_join(weighted_ratings(rated_rows(ratings)), block_rows)
     return (joined
             .select(F.col("a.user_id").alias("user_id"),
                     F.col("a.movie_id").alias("movie_a"),
