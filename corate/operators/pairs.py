@@ -19,15 +19,27 @@ Plan shape, designed for very skewed data:
    partition after an executor loss lands in the same blocks.
 3. **One self-join.**  Both join sides are the same DataFrame, so the shuffle
    is written once and read twice.
+4. **Partitions sized by work, not bytes.**  Pair output is quadratic in a
+   user's entries, so the join's partition count comes from the estimated
+   number of candidate pairs (one small aggregate over the collapsed entries,
+   which are persisted so the estimate and the join share one computation)
+   rather than from input size, which adaptive execution would otherwise
+   coalesce to very few tasks.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct (movie, rating) entries per user above which the user is split.
 DEFAULT_BLOCK_ROWS = 2048
+# Candidate pairs one join task should enumerate, and the most tasks to ask for.
+PAIRS_PER_TASK = 20_000_000
+MAX_PAIR_TASKS = 200_000
 
 
 def rated_rows(ratings: DataFrame) -> DataFrame:
@@ -59,6 +71,22 @@ def _blocked(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = ())
                     .alias("block_pair")))
 
 
+def pair_partitions(weighted: DataFrame) -> int:
+    """Join partitions for the pairing of ``weighted`` entries.
+
+    At least the session's shuffle partitions and default parallelism; more
+    when the estimated candidate pairs (sum over users of entries^2 / 2)
+    exceed ``PAIRS_PER_TASK`` per task.
+    """
+    spark = weighted.sparkSession
+    base = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               spark.sparkContext.defaultParallelism)
+    n = F.col("n").cast("double")
+    work = (weighted.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.sum(n * n / 2)).first()[0]) or 0.0
+    return int(max(base, min(MAX_PAIR_TASKS, math.ceil(work / PAIRS_PER_TASK))))
+
+
 def _pair_join(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = (),
                condition=None) -> DataFrame:
     """Self-join of blocked entries on (user, block pair) with movie_a < movie_b.
@@ -66,7 +94,9 @@ def _pair_join(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = ()
     ``condition(a, b)`` may add a predicate on the two sides' carried columns,
     which is evaluated inside the join so unwanted pairs are never produced.
     """
-    side = _blocked(weighted, block_rows, carry)
+    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    side = _blocked(weighted, block_rows, carry).repartition(
+        pair_partitions(weighted), "user_id", "block_pair")
     a, b = side.alias("a"), side.alias("b")
     on = ((F.col("a.user_id") == F.col("b.user_id"))
           & (F.col("a.block_pair") == F.col("b.block_pair"))

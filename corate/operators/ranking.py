@@ -36,12 +36,15 @@ def filter_confident(ranked: DataFrame, min_count: int = MIN_COUNT,
 
 
 def mirrored(similarities: DataFrame) -> DataFrame:
-    """Both directions of each pair: (anchor_id, neighbor_id, score, co_count)."""
-    forward = similarities.select(F.col("movie_a").alias("anchor_id"),
-                                  F.col("movie_b").alias("neighbor_id"), "score", "co_count")
-    backward = similarities.select(F.col("movie_b").alias("anchor_id"),
-                                   F.col("movie_a").alias("neighbor_id"), "score", "co_count")
-    return forward.unionByName(backward)
+    """Both directions of each pair: (anchor_id, neighbor_id, score, co_count).
+
+    A two-element generator rather than a union, so the similarity table is
+    computed once and read in a single pass.
+    """
+    both = F.array(
+        F.struct(F.col("movie_a").alias("anchor_id"), F.col("movie_b").alias("neighbor_id")),
+        F.struct(F.col("movie_b").alias("anchor_id"), F.col("movie_a").alias("neighbor_id")))
+    return similarities.select(F.inline(both), "score", "co_count")
 
 
 def top_per_anchor(directed: DataFrame, n: int = TOP_N) -> DataFrame:
