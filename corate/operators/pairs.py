@@ -21,17 +21,16 @@ Plan shape, designed for very skewed data:
    is written once and read twice.
 4. **Partitions sized by work, not bytes.**  Pair output is quadratic in a
    user's entries, so the join's partition count comes from the estimated
-   number of candidate pairs (one small aggregate over the collapsed entries,
-   which are persisted so the estimate and the join share one computation)
+   number of candidate pairs
    rather than from input size, which adaptive execution would otherwise
-   coalesce to very few tasks.
+   coalesce to very few tasks.  The estimate is one extra aggregation by
+   user, far cheaper than the quadratic pairing it sizes.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +93,6 @@ def _pair_join(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = ()
     ``condition(a, b)`` may add a predicate on the two sides' carried columns,
     which is evaluated inside the join so unwanted pairs are never produced.
     """
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     side = _blocked(weighted, block_rows, carry).repartition(
         pair_partitions(weighted), "user_id", "block_pair")
     a, b = side.alias("a"), side.alias("b")

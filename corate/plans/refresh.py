@@ -99,10 +99,18 @@ def refresh_pair_stats(stats: DataFrame, stored_histories: DataFrame,
                       *[(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
                         .cast("bigint" if c == "co_count" else "double").alias(c)
                         for c in SUM_COLUMNS]))
+    return merged, merge_histories(stored_histories, batch)
+
+
+def merge_histories(stored_histories: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored histories with every batch user's history rebuilt from old and new rows."""
+    new_rows = pairs.rated_rows(batch)
+    batch_users = new_rows.select("user_id").distinct()
+    old_rows = hist.history_entries(stored_histories.join(batch_users, "user_id", "left_semi"))
     rebuilt = hist.histories_from_weighted(
         pairs.weighted_ratings(old_rows.unionByName(new_rows)))
     kept_users = stored_histories.join(batch_users, "user_id", "left_anti")
-    return merged, kept_users.unionByName(rebuilt)
+    return kept_users.unionByName(rebuilt)
 
 
 def similarities_from_stats(stats: DataFrame) -> DataFrame:
