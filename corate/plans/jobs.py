@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corate.operators import histories as hist
 from corate.operators import pairs, ranking, similarity
-from corate.plans.similarity import NEIGHBOR_COLUMNS, SIMILARITY_COLUMNS, rank_similarities
+from corate.plans.ingest import (
+    READ_CATALOG_COLON_SQL, READ_CATALOG_PIPE_SQL, READ_RATINGS_COLON_SQL, READ_RATINGS_TAB_SQL)
+from corate.plans.similarity import (
+    MOVIE_SIMILARITIES_SQL, NEIGHBOR_COLUMNS, SIMILAR_MOVIES_SQL, SIMILARITY_COLUMNS,
+    rank_similarities)
 from corate.session import fresh_work_dir
 from corate.sources import catalog_lines, neighbor_text, rating_lines, stages, tables
 
@@ -152,3 +156,23 @@ def resume_similarity_job(spark: SparkSession, folder: str, root: str | None = N
     return run_similarity_job(spark, tables.rating_lines(spark, folder),
                               tables.movie_lines(spark, folder),
                               root or fresh_work_dir(spark, "resume-job"), resume=True)
+
+
+# Reference SQL (DuckDB dialect): the table queries over the parsed dumps.
+
+
+def _over(ratings_sql: str, movies_sql: str | None, body: str) -> str:
+    ctes = [f"ratings AS ({ratings_sql})"]
+    if movies_sql:
+        ctes.append(f"movies AS ({movies_sql})")
+    return "WITH " + ", ".join(ctes) + "\n" + body
+
+
+MOVIE_SIMILARITY_JOB_SQL = _over(READ_RATINGS_COLON_SQL, READ_CATALOG_COLON_SQL, SIMILAR_MOVIES_SQL)
+MOVIE_SIMILARITY_JOB_TAB_LAYOUT_SQL = _over(READ_RATINGS_TAB_SQL, READ_CATALOG_PIPE_SQL, SIMILAR_MOVIES_SQL)
+RANK_TITLES_JOB_SQL = MOVIE_SIMILARITY_JOB_SQL
+SCORE_PAIRS_JOB_SQL = _over(READ_RATINGS_COLON_SQL, None, MOVIE_SIMILARITIES_SQL)
+GROUP_USER_HISTORIES_JOB_SQL = _over(READ_RATINGS_COLON_SQL, None, """
+SELECT user_id, list({'movie_id': movie_id, 'rating': rating} ORDER BY movie_id, rating) AS history
+FROM ratings GROUP BY user_id
+""")
