@@ -6,9 +6,10 @@ users and copies are handled the same way as in the main score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corate.functions.scoring import cosine
 from corate.operators import cleaning, pairs, similarity
 from corate.sources import tables
 
@@ -201,3 +202,123 @@ SELECT movie_a, movie_b, common, na.n + nb.n - common AS union_size,
 FROM c JOIN n na ON na.movie_id = c.movie_a JOIN n nb ON nb.movie_id = c.movie_b
 WHERE common > 10
 """
+
+
+# Sampled cosine: linear rather than quadratic pairing cost for heavy users.
+
+USER_BUDGET = 400.0
+MOVIE_BUDGET = 2000.0
+SAMPLE_SEED = 17
+
+
+def _uniform(*cols) -> Column:
+    """A deterministic pseudo-random number in [0, 1) from the row's values."""
+    return (F.pmod(F.xxhash64(*cols, F.lit(SAMPLE_SEED)), F.lit(1 << 30)).cast("double")
+            / float(1 << 30))
+
+
+def sampled_similarities(ratings: DataFrame, user_budget: float = USER_BUDGET,
+                         movie_budget: float = MOVIE_BUDGET,
+                         count_above: int = similarity.COUNT_ABOVE,
+                         score_above: float = similarity.SCORE_ABOVE) -> DataFrame:
+    """Estimate the similarity table from a sample of each user's entries.
+
+    An entry of a user with ``n`` entries on a movie with ``p`` ratings is
+    kept with probability ``min(1, sqrt(user_budget / n)) *
+    min(1, sqrt(movie_budget / p))``, decided by a hash of the entry so a
+    recomputed task keeps the same sample.  A user then yields about
+    ``user_budget * n / 2`` pairs instead of ``n^2 / 2``.  Each sampled
+    co-rating is weighted by the inverse of its inclusion probability, which
+    makes the pair sums (and the co-rating count) unbiased estimates.
+    Columns: movie_a, movie_b, score, co_count (estimated), sampled.
+    """
+    weighted = pairs.weighted_ratings(pairs.rated_rows(ratings))
+    per_user = weighted.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_movie = weighted.groupBy("movie_id").agg(F.sum("weight").alias("_p"))
+    q = (F.least(F.lit(1.0), F.sqrt(F.lit(user_budget) / F.col("_n")))
+         * F.least(F.lit(1.0), F.sqrt(F.lit(movie_budget) / F.col("_p"))))
+    kept = (weighted.join(per_user, "user_id").join(per_movie, "movie_id")
+            .withColumn("inv_q", 1.0 / q)
+            .where(_uniform("user_id", "movie_id", "rating") < q)
+            .select("user_id", "movie_id", "rating", "weight", "inv_q"))
+    co = pairs.weighted_co_ratings(kept, carry=("inv_q",))
+    w = F.col("weight") * F.col("inv_q_a") * F.col("inv_q_b")
+    x, y = F.col("rating_a"), F.col("rating_b")
+    sums = co.groupBy("movie_a", "movie_b").agg(
+        F.sum(w * x * x).alias("sum_xx"), F.sum(w * y * y).alias("sum_yy"),
+        F.sum(w * x * y).alias("sum_xy"), F.sum(w).alias("_est"),
+        F.sum("weight").alias("sampled"))
+    scored = sums.select("movie_a", "movie_b",
+                         cosine(F.col("sum_xx"), F.col("sum_yy"), F.col("sum_xy")).alias("score"),
+                         F.round("_est").cast("bigint").alias("co_count"),
+                         F.col("sampled").cast("bigint").alias("sampled"))
+    kept_pairs = similarity.filter_similar(scored, count_above, score_above)
+    return similarity.round_scores(kept_pairs)
+
+
+def sampled_cosine_similarities(spark: SparkSession, folder: str) -> DataFrame:
+    """The similarity table estimated from sampled co-ratings."""
+    return sampled_similarities(tables.ratings(spark, folder))
+
+
+# MinHash locality-sensitive hashing over rater sets.
+
+MINHASHES = 64
+BAND_ROWS = 2
+MIN_RATERS = 10
+MIN_ESTIMATE = 0.1
+
+
+def minhash_signatures(ratings: DataFrame, hashes: int = MINHASHES,
+                       min_raters: int = MIN_RATERS) -> DataFrame:
+    """(movie_id, signature): ``hashes`` min-hashes of each movie's rater set.
+
+    The minimum per (movie, hash) is a partial aggregation, so a popular
+    movie's raters are reduced map-side.  Movies with at most ``min_raters``
+    raters are left out: they cannot share more than that many raters with
+    any other movie.
+    """
+    raters = pairs.rated_rows(ratings).select("user_id", "movie_id").distinct()
+    sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    big = sizes.where(F.col("n") > min_raters).select("movie_id")
+    mins = (raters.join(big, "movie_id", "left_semi")
+            .select("movie_id", F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))).alias("i"), "user_id")
+            .groupBy("movie_id", "i").agg(F.min(F.xxhash64("user_id", "i")).alias("h")))
+    return (mins.groupBy("movie_id")
+            .agg(F.array_sort(F.collect_list(F.struct("i", "h"))).alias("_s"))
+            .select("movie_id", F.transform("_s", lambda e: e["h"]).alias("signature")))
+
+
+def minhash_pairs(ratings: DataFrame, hashes: int = MINHASHES, band_rows: int = BAND_ROWS,
+                  min_estimate: float = MIN_ESTIMATE) -> DataFrame:
+    """Movie pairs whose rater sets overlap, found through banded min-hashes.
+
+    Movies are bucketed by each band of ``band_rows`` hashes; only movies in
+    a common bucket become candidates, and their Jaccard index is estimated
+    as the share of equal min-hashes.  Columns: movie_a, movie_b,
+    jaccard_estimate, bands_matched.
+    """
+    sig = minhash_signatures(ratings, hashes)
+    bands = hashes // band_rows
+    banded = sig.select("movie_id", F.posexplode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("signature", b * band_rows + 1, band_rows))
+        for b in range(bands)])).alias("band", "bucket"))
+    a, b = banded.alias("a"), banded.alias("b")
+    candidates = (a.join(b, (F.col("a.band") == F.col("b.band"))
+                         & (F.col("a.bucket") == F.col("b.bucket"))
+                         & (F.col("a.movie_id") < F.col("b.movie_id")))
+                  .groupBy(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
+                  .agg(F.count(F.lit(1)).alias("bands_matched")))
+    sa = sig.select(F.col("movie_id").alias("movie_a"), F.col("signature").alias("sa"))
+    sb = sig.select(F.col("movie_id").alias("movie_b"), F.col("signature").alias("sb"))
+    agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.when(x == y, 1).otherwise(0)),
+                        F.lit(0), lambda acc, v: acc + v)
+    return (candidates.join(sa, "movie_a").join(sb, "movie_b")
+            .select("movie_a", "movie_b", (agree / F.lit(float(hashes))).alias("jaccard_estimate"),
+                    "bands_matched")
+            .where(F.col("jaccard_estimate") >= min_estimate))
+
+
+def minhash_similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie pairs with highly overlapping rater sets, by locality-sensitive hashing."""
+    return minhash_pairs(tables.ratings(spark, folder))

@@ -71,3 +71,44 @@ def test_top_movies_and_pair_volume(spark):
         FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id < b.movie_id""")
     assert (row.users, row.co_ratings) == (users, volume)
     assert abs(row.distinct_pairs_estimate - distinct) <= 0.05 * distinct
+
+
+def test_sampled_cosine_without_sampling_is_exact(spark):
+    from corate.plans.similarity import item_similarities
+    from corate.sources import tables
+    r = tables.ratings(spark, sf_dir("odd"))
+    full = variants.sampled_similarities(r, 1e12, 1e12).select("movie_a", "movie_b", "score", "co_count")
+    assert_same_rows(full, item_similarities(r).collect())
+
+
+def test_sampled_cosine_held_out_accuracy(spark):
+    from corate.plans.similarity import item_similarities
+    from corate.sources import tables
+    r = tables.ratings(spark, sf_dir("sf0.01"))
+    exact = {(x.movie_a, x.movie_b): x.score for x in item_similarities(r, 10, 0.9).collect()}
+    got = {(x.movie_a, x.movie_b): x.score
+           for x in variants.sampled_similarities(r, 50, 300, 10, 0.9).collect()}
+    common = exact.keys() & got.keys()
+    assert len(common) >= 0.8 * len(exact)
+    assert sum(abs(exact[k] - got[k]) for k in common) / len(common) < 0.02
+
+
+def test_minhash_finds_planted_overlap(spark):
+    # made-up raters: movies 1 and 2 share 45 of 50 raters, movie 3 is unrelated
+    rows = [(u, 1, 4.0) for u in range(50)] + [(u, 2, 3.0) for u in range(5, 55)]
+    rows += [(u, 3, 5.0) for u in range(100, 160)] + [(u, 4, 5.0) for u in range(0, 160, 2)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    got = {(r.movie_a, r.movie_b): r.jaccard_estimate for r in variants.minhash_pairs(df).collect()}
+    assert (1, 2) in got and abs(got[(1, 2)] - 45 / 55) < 0.2
+    assert (1, 3) not in got and (2, 3) not in got
+
+
+def test_minhash_estimates_track_exact_jaccard(spark):
+    folder = sf_dir("sf0.01")
+    exact = {(r.movie_a, r.movie_b): r.jaccard
+             for r in variants.jaccard_movie_similarity(spark, folder).collect()}
+    found = {(r.movie_a, r.movie_b): r.jaccard_estimate
+             for r in variants.minhash_similar_movies(spark, folder).collect()}
+    both = found.keys() & exact.keys()
+    assert found and both
+    assert sum(abs(found[k] - exact[k]) for k in both) / len(both) < 0.1
