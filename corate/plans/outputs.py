@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.plans.similarity import movie_similarities, similar_movies
+from corate.plans.similarity import SIMILAR_MOVIES_SQL, movie_similarities, similar_movies
 from corate.session import fresh_work_dir
 from corate.sources import neighbor_text, stages
 
@@ -31,3 +31,13 @@ def cluster_neighbors_by_title(spark: SparkSession, folder: str, path: str | Non
     path = path or fresh_work_dir(spark, "neighbors-clustered")
     neighbor_text.write_clustered_table(similar_movies(spark, folder), path)
     return stages.read_stage(spark, path)
+
+
+# Reference SQL (DuckDB dialect).
+
+
+WRITE_NEIGHBORS_TEXT_SQL = """
+SELECT replace(title_a, chr(9), ' ') || chr(9) || replace(title_b, chr(9), ' ') || chr(9)
+       || printf('%.4f', score) || chr(9) || CAST(co_count AS VARCHAR) AS line
+FROM (""" + SIMILAR_MOVIES_SQL + """) f
+"""

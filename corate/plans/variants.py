@@ -322,3 +322,9 @@ def minhash_pairs(ratings: DataFrame, hashes: int = MINHASHES, band_rows: int =
 def minhash_similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Movie pairs with highly overlapping rater sets, by locality-sensitive hashing."""
     return minhash_pairs(tables.ratings(spark, folder))
+
+APPROX_TOP_MOVIES_SQL = """
+SELECT movie_id, rows_estimate, row_number() OVER (ORDER BY rows_estimate DESC, movie_id) AS rank
+FROM (SELECT movie_id, count(*) AS rows_estimate FROM ratings GROUP BY 1
+      ORDER BY rows_estimate DESC, movie_id LIMIT 20) t
+"""
