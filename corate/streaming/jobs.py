@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.calendar import utc_date
 from corate.operators import ranking, titles
+from corate.operators.lateness import DAY_MICROS, prefix_max_before
 from corate.plans.refresh import merge_histories, refresh_pair_stats, similarities_from_stats
 from corate.plans.similarity import NEIGHBOR_COLUMNS
 from corate.sources import catalog_lines, rating_lines, stages
@@ -66,37 +67,73 @@ def start_dedup(ratings: DataFrame, root: str, delay: str = "1 hour") -> DataFra
 
 # Daily windows with a lateness limit.
 
-def start_daily_windows(ratings: DataFrame, root: str, lateness: str = "2 days") -> tuple[DataFrame, int]:
-    """Daily counts and means per movie by event time, late rows beyond ``lateness`` dropped.
+def _max_known(*values):
+    known = [v for v in values if v is not None]
+    return max(known) if known else None
 
-    The aggregation state is Spark's; updated windows of each batch are merged
-    into a versioned result table.  Returns (result, dropped late rows).
+
+LATE_STATE = "last_arrival bigint, max_event bigint, max_event_before_last bigint, dropped bigint"
+
+
+def start_daily_windows(ratings: DataFrame, root: str, lateness_days: int = 2) -> tuple[DataFrame, int]:
+    """Daily counts and means per movie by event time, rows later than the limit dropped.
+
+    A row is too late when its event time is more than ``lateness_days``
+    earlier than the largest event time of rows that arrived strictly before
+    it.  Inside a batch that maximum is a distributed prefix maximum along
+    arrival order; across batches three numbers carry it (the last arrival
+    instant, the largest event time so far, and the largest one of rows that
+    arrived before the last instant), so the result does not depend on how
+    the stream is cut into batches.  Per-(day, movie) sums and the state are
+    stored as versions by batch id.  Returns (result, dropped late rows).
     """
     spark = ratings.sparkSession
+    sums = VersionedTable(f"{root}/daily")
+    state = VersionedTable(f"{root}/late_state")
     usable = F.col("rating").isNotNull() & ~F.isnan("rating")
-    daily = (ratings.where(F.col("rated_at").isNotNull())
-             .withWatermark("rated_at", lateness)
-             .groupBy(F.window("rated_at", "1 day"), "movie_id")
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.sum(F.when(usable, F.col("rating"))).alias("total"),
-                  F.count(F.when(usable, 1)).alias("rated")))
-    table = VersionedTable(f"{root}/daily")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(utc_date(F.col("window.start")).alias("day"), "movie_id",
-                               "rows", "total", "rated")
-        prior = table.latest_before(spark, batch_id)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        prior = state.latest_before(spark, batch_id)
+        carried = (spark.createDataFrame([(None, None, None, 0)], LATE_STATE) if prior is None
+                   else state.read(spark, prior))
+        last, top, below, dropped = carried.first()
+        keyed = (batch.withColumn("arrival", F.unix_micros("arrived_at"))
+                 .withColumn("event", F.unix_micros("rated_at")))
+        inside = prefix_max_before(keyed, "arrival", "event",
+                                   max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1))
+        from_before = (F.when(F.lit(last).isNull(), F.lit(None).cast("bigint"))
+                       .when(F.col("arrival") > F.lit(last), F.lit(top))
+                       .otherwise(F.lit(below)))
+        flagged = (keyed.join(inside, "arrival", "left")
+                   .withColumn("limit", F.greatest("before", from_before)
+                               - F.lit(lateness_days * DAY_MICROS))
+                   .withColumn("too_late", F.coalesce(F.col("event") < F.col("limit"), F.lit(False))))
+        stats = flagged.agg(F.max("arrival").alias("a"), F.max("event").alias("e"),
+                            F.count(F.when(F.col("too_late"), 1)).alias("d")).first()
+        new_last = _max_known(last, stats["a"])
+        below_new = (None if new_last is None else
+                     keyed.where(F.col("arrival") < F.lit(new_last)).agg(F.max("event")).first()[0])
+        moved_on = last is not None and new_last is not None and new_last > last
+        new_state = (new_last, _max_known(top, stats["e"]),
+                     _max_known(top if moved_on else below, below_new), dropped + stats["d"])
+        counts = (flagged.where(F.col("rated_at").isNotNull() & ~F.col("too_late"))
+                  .groupBy(utc_date(F.col("rated_at")).alias("day"), "movie_id")
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       F.sum(F.when(usable, F.col("rating"))).alias("total"),
+                       F.count(F.when(usable, 1)).alias("rated")))
         if prior is not None:
-            updates = (table.read(spark, prior).join(updates, ["day", "movie_id"], "left_anti")
-                       .unionByName(updates))
-        table.write(updates, batch_id)
-
-    query = run_available(daily.writeStream.outputMode("update").foreachBatch(merge)
-                          .option("checkpointLocation", _checkpoint(root, "daily")))
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for p in query.recentProgress for op in p.get("stateOperators", []))
-    latest = table.latest(spark)
-    result = table.read(spark, latest).select(
+            counts = (sums.read(spark, prior).unionByName(counts)
+                      .groupBy("day", "movie_id")
+                      .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"),
+                           F.sum("rated").alias("rated")))
+        sums.write(counts, batch_id)
+        state.write(spark.createDataFrame([new_state], LATE_STATE), batch_id)
+
+    run_available(ratings.writeStream.foreachBatch(update)
+                  .option("checkpointLocation", _checkpoint(root, "daily")))
+    latest = sums.latest(spark)
+    dropped = state.read(spark, state.latest(spark)).first()["dropped"]
+    result = sums.read(spark, latest).select(
         "day", "movie_id", F.col("rows").cast("bigint").alias("rows"),
         (F.col("total") / F.when(F.col("rated") > 0, F.col("rated"))).alias("mean_rating"))
     return result, dropped
