@@ -99,3 +99,13 @@ def test_mirrored_is_one_pass_of_both_directions(spark):
     sims = spark.createDataFrame([(1, 2, 0.99, 60), (1, 3, 0.98, 70)], SIMS)
     got = sorted(tuple(r) for r in ranking.mirrored(sims).collect())
     assert got == [(1, 2, 0.99, 60), (1, 3, 0.98, 70), (2, 1, 0.99, 60), (3, 1, 0.98, 70)]
+
+
+def test_dense_index_numbers_wide_ids(spark):
+    # made-up 64-bit ids beyond the 32-bit range
+    df = spark.createDataFrame([(2**40 + i,) for i in range(50)] + [(2**40,)], "user_id bigint")
+    idx = recommend.dense_index(df, "user_id", "user").collect()
+    assert len(idx) == 50 and sorted(r.user for r in idx) == list(range(50))
+    small = spark.createDataFrame([(7,), (9,)], "user_id bigint")
+    assert sorted((r.user_id, r.user) for r in recommend.dense_index(small, "user_id", "user").collect()) \
+        == [(7, 7), (9, 9)]
