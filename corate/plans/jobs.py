@@ -16,6 +16,8 @@ exactly the rows of an uninterrupted one.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +77,9 @@ def rank_titles(similarities: DataFrame, catalog: DataFrame, n: int = ranking.TO
 
 
 def _run_step(spark: SparkSession, path: str, build, resume: bool) -> None:
-    if resume and stages.is_complete(spark, path):
+    if resume and stages.latest_attempt(spark, path) is not None:
         return
-    stages.write_stage(build(), path)
+    stages.write_attempt(build(), path)
 
 
 def run_similarity_job(spark: SparkSession, lines: DataFrame, catalog_dump: DataFrame,
@@ -86,34 +88,41 @@ def run_similarity_job(spark: SparkSession, lines: DataFrame, catalog_dump: Data
                        last_step: int = 3) -> DataFrame:
     """Run (or resume) the job under ``root`` and return the final neighbor rows.
 
+    Each step is stored as a write-once attempt; a step counts as done only
+    when an attempt committed, and later steps read the newest committed one.
     Without ``resume`` a folder whose text output is already complete is
-    refused rather than overwritten.  ``last_step`` stops after step 1 or 2
-    (used by the single-step jobs); the return value is then that step's
-    stored table.
+    refused.  ``last_step`` stops after step 1 or 2 (used by the single-step
+    jobs); the return value is then that step's stored table.
     """
     folders = JobFolders(root)
-    if not resume and stages.is_complete(spark, folders.neighbors):
+    if not resume and stages.latest_attempt(spark, folders.neighbors) is not None:
         raise FileExistsError(f"{folders.neighbors} holds a finished result")
 
     _run_step(spark, folders.histories,
               lambda: group_user_histories(lines, layout, on_bad_id), resume)
     if last_step == 1:
-        return stages.read_stage(spark, folders.histories)
+        return stages.read_attempt(spark, folders.histories)
 
     _run_step(spark, folders.similarities,
-              lambda: score_histories(stages.read_stage(spark, folders.histories)), resume)
-    similarities = stages.read_stage(spark, folders.similarities)
+              lambda: score_histories(stages.read_attempt(spark, folders.histories)), resume)
+    similarities = stages.read_attempt(spark, folders.similarities)
     if last_step == 2:
         return similarities
 
     catalog = catalog_lines.read_catalog(catalog_dump, CATALOG_LAYOUT_FOR[layout])
     neighbors = rank_titles(similarities, catalog)
-    if not (resume and stages.is_complete(spark, folders.neighbors)):
-        neighbor_text.write_neighbors(neighbors, folders.neighbors,
-                                      mode="overwrite" if resume else "errorifexists")
+    if not (resume and stages.latest_attempt(spark, folders.neighbors) is not None):
+        attempt = (f"{folders.neighbors}/{stages.ATTEMPT_PREFIX}"
+                   f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
+        neighbor_text.write_neighbors(neighbors, attempt)
     return neighbors.select(*NEIGHBOR_COLUMNS)
 
 
+def neighbor_text_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder of the job's committed text output, or None."""
+    return stages.latest_attempt(spark, JobFolders(root).neighbors)
+
+
 # Query functions over a data folder; each run gets a fresh job folder.
 
 def movie_similarity_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,14 @@ from corate.sources import neighbor_text, stages
 
 
 def stage_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Store the similarity table and return it as read back from storage."""
+    """Store the similarity table at ``path`` and return it as read back from storage.
+
+    The table at a location is its newest committed attempt, so storing
+    again at the same location replaces the table as a whole.
+    """
     path = path or fresh_work_dir(spark, "similarities")
-    stages.write_stage(movie_similarities(spark, folder), path)
-    return stages.read_stage(spark, path)
+    stages.write_attempt(movie_similarities(spark, folder), path)
+    return stages.read_attempt(spark, path)
 
 
 def write_neighbors_text(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from corate.functions.scoring import cosine, round_half_up, strictly_above
 from corate.operators import histories as hist
 from corate.operators import pairs, similarity
 from corate.plans.similarity import MOVIE_SIMILARITIES_SQL, SIMILARITY_COLUMNS, item_similarities
-from corate.session import checkpoint_root, fresh_work_dir
+from corate.session import fresh_work_dir
 from corate.sources import stages, tables
 
 UTC = dt.timezone.utc
@@ -122,21 +122,19 @@ def similarities_from_stats(stats: DataFrame) -> DataFrame:
 def incremental_refresh(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Apply ``batch`` to the pair sums and histories stored under ``root``.
 
-    The merged state is checkpointed to the shared checkpoint folder before
-    it replaces the stored tables, so no write reads the files it replaces.
-    Returns the refreshed similarity table, stored under ``root``.
+    Each stored table is its newest committed attempt; the refresh reads
+    those and commits new attempts, so the stored state moves forward only
+    once the new sums are completely written.  Returns the refreshed
+    similarity table, stored under ``root/similarities``.
     """
-    checkpoint_root(spark)
-    stats = stages.read_stage(spark, f"{root}/pair_stats")
-    histories = stages.read_stage(spark, f"{root}/histories")
+    stats = stages.read_attempt(spark, f"{root}/pair_stats")
+    histories = stages.read_attempt(spark, f"{root}/histories")
     merged_stats, merged_histories = refresh_pair_stats(stats, histories, batch)
-    merged_stats = merged_stats.checkpoint(eager=True)
-    merged_histories = merged_histories.checkpoint(eager=True)
-    stages.write_stage(merged_stats, f"{root}/pair_stats")
-    stages.write_stage(merged_histories, f"{root}/histories")
-    stages.write_stage(similarities_from_stats(stages.read_stage(spark, f"{root}/pair_stats")),
-                       f"{root}/similarities")
-    return stages.read_stage(spark, f"{root}/similarities")
+    stages.write_attempt(merged_stats, f"{root}/pair_stats")
+    stages.write_attempt(merged_histories, f"{root}/histories")
+    stages.write_attempt(similarities_from_stats(stages.read_attempt(spark, f"{root}/pair_stats")),
+                         f"{root}/similarities")
+    return stages.read_attempt(spark, f"{root}/similarities")
 
 
 def incremental_similarity_refresh(spark: SparkSession, folder: str,
@@ -147,26 +145,43 @@ def incremental_similarity_refresh(spark: SparkSession, folder: str,
     root = root or fresh_work_dir(spark, "incremental")
     before = F.col("arrived_at") < F.lit(cutoff)
     stored = r.where(before)
-    stages.write_stage(pairs.pair_stats(stored), f"{root}/pair_stats")
-    stages.write_stage(hist.user_histories(stored).select("user_id", "history", "n_entries"),
-                       f"{root}/histories")
+    stages.write_attempt(pairs.pair_stats(stored), f"{root}/pair_stats")
+    stages.write_attempt(hist.user_histories(stored).select("user_id", "history", "n_entries"),
+                         f"{root}/histories")
     return incremental_refresh(spark, root, r.where(~before))
 
 
 def daily_refresh(ratings: DataFrame, run_date: dt.date, path: str) -> DataFrame:
     """Recompute the similarity table from rows arrived before the end of ``run_date``.
 
-    Rows are written under the ``run_date`` partition; a rerun replaces only
-    that partition (dynamic partition overwrite).
+    Rows are stored under ``path/run_date=<date>`` as a new attempt; a rerun
+    for the same date supersedes that date's rows and touches no other date.
+    Returns the rows of ``run_date``.
     """
     spark = ratings.sparkSession
     end = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(), tzinfo=UTC)
     sims = item_similarities(ratings.where(F.col("arrived_at") < F.lit(end)))
-    out = sims.select(F.lit(run_date).alias("run_date"), *SIMILARITY_COLUMNS)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(path))
-    return (spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date))
-            .select("run_date", *SIMILARITY_COLUMNS))
+    stages.write_attempt(sims, f"{path}/run_date={run_date.isoformat()}")
+    return read_daily(spark, path).where(F.col("run_date") == F.lit(run_date))
+
+
+def read_daily(spark: SparkSession, path: str) -> DataFrame:
+    """All run dates' current rows: (run_date, movie_a, movie_b, score, co_count)."""
+    parts = []
+    for name, full in stages.child_folders(spark, path):
+        if name.startswith("run_date="):
+            attempt = stages.latest_attempt(spark, full)
+            if attempt is not None:
+                day = dt.date.fromisoformat(name.split("=", 1)[1])
+                parts.append(spark.read.parquet(attempt).select(
+                    F.lit(day).alias("run_date"), *SIMILARITY_COLUMNS))
+    if not parts:
+        return spark.createDataFrame(
+            [], "run_date date, movie_a bigint, movie_b bigint, score double, co_count bigint")
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def daily_similarity_refresh(spark: SparkSession, folder: str, run_date: dt.date | None = None,

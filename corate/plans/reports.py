@@ -19,7 +19,7 @@ from corate.plans.ingest import READ_CATALOG_COLON_SQL
 from corate.plans.similarity import (
     COSINE_SCORES_SQL, MOVIE_SIMILARITIES_SQL, NEIGHBOR_COLUMNS, SIMILAR_MOVIES_SQL,
     TITLED_SIMILARITIES_SQL, item_similarities, similar_movies)
-from corate.session import checkpoint_root, fresh_work_dir
+from corate.session import fresh_work_dir
 from corate.sources import catalog_lines, stages, tables
 
 UTC = dt.timezone.utc
@@ -300,15 +300,15 @@ UPSERT_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=UTC)
 
 
 def upsert_ratings(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the current-ratings table stored at ``path``, in place.
+    """Merge ``batch`` into the current-ratings table stored at ``path``.
 
-    The merged rows are checkpointed to the shared checkpoint folder first, so
-    the overwrite never reads the files it replaces.
+    The table at ``path`` is its newest committed attempt: the merge reads it
+    and commits a new attempt, which then is the table.  Nothing is deleted,
+    and a failed merge leaves the previous table current.
     """
-    checkpoint_root(spark)
-    merged = cleaning.merge_latest(stages.read_stage(spark, path), batch).checkpoint(eager=True)
-    stages.write_stage(merged, path)
-    return stages.read_stage(spark, path)
+    merged = cleaning.merge_latest(stages.read_attempt(spark, path), batch)
+    stages.write_attempt(merged, path)
+    return stages.read_attempt(spark, path)
 
 
 def upsert_ratings_batch(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_CUTOFF,
@@ -320,7 +320,7 @@ def upsert_ratings_batch(spark: SparkSession, folder: str, cutoff: dt.datetime =
     r = tables.ratings(spark, folder)
     path = path or fresh_work_dir(spark, "current-ratings")
     before = F.col("arrived_at") < F.lit(cutoff)
-    stages.write_stage(cleaning.latest_ratings(r.where(before)), path)
+    stages.write_attempt(cleaning.latest_ratings(r.where(before)), path)
     batch = r.where(~before)
     upsert_ratings(spark, path, batch)
     return upsert_ratings(spark, path, batch)

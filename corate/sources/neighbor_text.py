@@ -45,7 +45,7 @@ def write_neighbors(neighbors: DataFrame, path: str, num_files: int = NUM_FILES,
 
 def write_clustered_table(neighbors: DataFrame, path: str, num_files: int = NUM_FILES) -> None:
     """Write the clustered rows (with file_index) as Parquet, one file per partition."""
-    cluster_by_anchor(neighbors, num_files).write.mode("overwrite").parquet(path)
+    cluster_by_anchor(neighbors, num_files).write.mode("errorifexists").parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -14,8 +14,11 @@ from corate.operators.lateness import DAY_MICROS, prefix_max_before
 from corate.plans.refresh import merge_histories, refresh_pair_stats, similarities_from_stats
 from corate.plans.similarity import NEIGHBOR_COLUMNS
 from corate.sources import catalog_lines, rating_lines, stages
-from corate.streaming.state import VersionedTable, run_available
+from corate.streaming.state import VersionedTable, read_batches, run_available
 
+TYPED_RATINGS = ("file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, "
+                 "rated_at timestamp")
+QUARANTINE = "file_name string, line_no bigint, line string, reason string"
 EMPTY_STATS = "movie_a bigint, movie_b bigint, sum_xx double, sum_yy double, sum_xy double, co_count bigint"
 EMPTY_HISTORIES = "user_id bigint, history array<struct<movie_id:bigint,rating:double>>, n_entries bigint"
 
@@ -29,21 +32,22 @@ def _checkpoint(root: str, name: str) -> str:
 def start_rating_line_ingest(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Parse streamed raw rating lines into ``root/ratings`` and ``root/quarantine``.
 
-    Each micro-batch is written to folders named by its batch id with
-    overwrite, so a batch replayed after a restart replaces its own earlier
-    attempt and every line lands once.  Returns (typed, quarantine).
+    Each micro-batch is stored in folders named by its batch id; a batch
+    replayed after a restart adds a new attempt there and readers take one
+    committed attempt per batch, so every line lands once.  Returns (typed,
+    quarantine).
     """
     spark = lines.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = rating_lines.accepted_and_rejected(batch)
-        stages.write_stage(accepted, f"{root}/ratings/batch={batch_id}")
-        stages.write_stage(rejected, f"{root}/quarantine/batch={batch_id}")
+        stages.write_attempt(accepted, f"{root}/ratings/batch={batch_id}")
+        stages.write_attempt(rejected, f"{root}/quarantine/batch={batch_id}")
 
     run_available(lines.writeStream.foreachBatch(write_batch)
                   .option("checkpointLocation", _checkpoint(root, "ingest")))
-    typed = spark.read.parquet(f"{root}/ratings").drop("batch")
-    quarantine = spark.read.parquet(f"{root}/quarantine").drop("batch")
+    typed = read_batches(spark, f"{root}/ratings", TYPED_RATINGS)
+    quarantine = read_batches(spark, f"{root}/quarantine", QUARANTINE)
     return typed, quarantine
 
 

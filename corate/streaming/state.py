@@ -34,7 +34,13 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table kept as complete versions ``v=<batch id>`` under ``root``."""
+    """A table kept as versions ``v=<batch id>`` under ``root``.
+
+    Each version is written as a write-once attempt; a version exists once
+    one of its attempts has committed, and the newest committed attempt is
+    the one read.  A batch replayed after a restart adds an attempt instead
+    of deleting anything.
+    """
 
     root: str
 
@@ -42,15 +48,10 @@ class VersionedTable:
         return f"{self.root}/v={version:012d}"
 
     def versions(self, spark: SparkSession) -> list[int]:
-        if not stages.path_exists(spark, self.root):
-            return []
-        jvm = spark.sparkContext._jvm
-        hroot = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         found = []
-        for status in fs.listStatus(hroot):
-            m = _VERSION.match(status.getPath().getName())
-            if m and stages.is_complete(spark, status.getPath().toString()):
+        for name, full in stages.child_folders(spark, self.root):
+            m = _VERSION.match(name)
+            if m and stages.latest_attempt(spark, full) is not None:
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -63,7 +64,17 @@ class VersionedTable:
         return found[-1] if found else None
 
     def read(self, spark: SparkSession, version: int) -> DataFrame:
-        return stages.read_stage(spark, self.path(version))
+        return stages.read_attempt(spark, self.path(version))
 
     def write(self, df: DataFrame, version: int) -> None:
-        stages.write_stage(df, self.path(version))
+        stages.write_attempt(df, self.path(version))
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The union of the newest committed attempt of every ``batch=<id>`` folder."""
+    chosen = [stages.latest_attempt(spark, full) for name, full in stages.child_folders(spark, root)
+              if name.startswith("batch=")]
+    chosen = [p for p in chosen if p is not None]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*chosen)

@@ -36,9 +36,10 @@ def test_daily_rerun_touches_only_its_partition(spark):
     once = refresh.daily_refresh(r, d2, path).collect()
     again = refresh.daily_refresh(r, d2, path).collect()
     assert_same_rows(spark.createDataFrame(again), once)
-    stored = spark.read.parquet(path)
+    stored = refresh.read_daily(spark, path)
     assert_same_rows(stored.where(F.col("run_date") == d1).select(*first[0].__fields__), first)
     assert {r.run_date for r in stored.select("run_date").distinct().collect()} == {d1, d2}
+    assert stored.count() == len(first) + len(once)
 
 
 def test_upsert_is_idempotent_and_matches_latest(spark):
