@@ -70,31 +70,32 @@ def _blocked(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = ())
                     .alias("block_pair")))
 
 
-def pair_partitions(weighted: DataFrame) -> int:
-    """Join partitions for the pairing of ``weighted`` entries.
+def pair_partitions(entries: DataFrame) -> int:
+    """Join partitions for pairing the rows (or weighted entries) of ``entries``.
 
     At least the session's shuffle partitions and default parallelism; more
-    when the estimated candidate pairs (sum over users of entries^2 / 2)
-    exceed ``PAIRS_PER_TASK`` per task.
+    when the estimated candidate pairs (sum over users of rows^2 / 2) exceed
+    ``PAIRS_PER_TASK`` per task.  Counting raw rows needs only a partial
+    aggregation of the scan and bounds the work on the collapsed entries.
     """
-    spark = weighted.sparkSession
+    spark = entries.sparkSession
     base = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                spark.sparkContext.defaultParallelism)
     n = F.col("n").cast("double")
-    work = (weighted.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    work = (entries.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
             .agg(F.sum(n * n / 2)).first()[0]) or 0.0
     return int(max(base, min(MAX_PAIR_TASKS, math.ceil(work / PAIRS_PER_TASK))))
 
 
 def _pair_join(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = (),
-               condition=None) -> DataFrame:
+               condition=None, partitions: int | None = None) -> DataFrame:
     """Self-join of blocked entries on (user, block pair) with movie_a < movie_b.
 
     ``condition(a, b)`` may add a predicate on the two sides' carried columns,
     which is evaluated inside the join so unwanted pairs are never produced.
     """
     side = _blocked(weighted, block_rows, carry).repartition(
-        pair_partitions(weighted), "user_id", "block_pair")
+        partitions or pair_partitions(weighted), "user_id", "block_pair")
     a, b = side.alias("a"), side.alias("b")
     on = ((F.col("a.user_id") == F.col("b.user_id"))
           & (F.col("a.block_pair") == F.col("b.block_pair"))
@@ -106,13 +107,14 @@ def _pair_join(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = ()
 
 
 def weighted_co_ratings(weighted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
-                        carry: tuple[str, ...] = (), condition=None) -> DataFrame:
+                        carry: tuple[str, ...] = (), condition=None,
+                        partitions: int | None = None) -> DataFrame:
     """Co-ratings of weighted entries: (user_id, movie_a, movie_b, rating_a, rating_b, weight).
 
     ``weight`` is the number of row-level co-ratings the line stands for.
     Carried columns come out as ``<name>_a`` and ``<name>_b``.
     """
-    joined = _pair_join(weighted, block_rows, carry, condition)
+    joined = _pair_join(weighted, block_rows, carry, condition, partitions)
     extra = [F.col(f"{s}.{c}").alias(f"{c}_{s}") for c in carry for s in ("a", "b")]
     return joined.select(
         F.col("a.user_id").alias("user_id"),
@@ -132,7 +134,8 @@ def co_rated_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     into its row pairs locally after the join (two streaming explodes, so no
     single array grows beyond one group of copies).
     """
-    joined = _pair_join(weighted_ratings(rated_rows(ratings)), block_rows)
+    rated = rated_rows(ratings)
+    joined = _pair_join(weighted_ratings(rated), block_rows, partitions=pair_partitions(rated))
     return (joined
             .select(F.col("a.user_id").alias("user_id"),
                     F.col("a.movie_id").alias("movie_a"),
@@ -159,8 +162,9 @@ def pair_sums(co_ratings: DataFrame) -> DataFrame:
 
 def pair_stats(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Sums of squares, cross products and co-rating counts per movie pair."""
-    weighted = weighted_ratings(rated_rows(ratings))
-    return pair_sums(weighted_co_ratings(weighted, block_rows))
+    rated = rated_rows(ratings)
+    return pair_sums(weighted_co_ratings(weighted_ratings(rated), block_rows,
+                                         partitions=pair_partitions(rated)))
 
 
 def pair_stats_from_weighted(weighted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
