@@ -63,7 +63,7 @@ def rating_value_histogram(spark: SparkSession, folder: str) -> DataFrame:
     is_nan = F.coalesce(F.isnan("rating"), F.lit(False))
     counts = (r.select(F.when(~is_nan, F.col("rating")).alias("rating"), is_nan.alias("is_nan"))
               .groupBy("rating", "is_nan").agg(F.count(F.lit(1)).alias("rows")))
-    total = F.sum("rows").over(Window.partitionBy())
+    total = F.lit(r.count())
     off = F.when(F.col("is_nan"), True).when(F.col("rating").isNull(), False).otherwise(
         (F.col("rating") < 0.5) | (F.col("rating") > 5.0))
     return counts.select("rating", "is_nan", "rows", (F.col("rows") / total).alias("share"),
