@@ -77,7 +77,11 @@ def pagerank(edges: DataFrame, damping: float = DAMPING,
     n = degrees.count()
     out = (edges.join(degrees, "src").select("src", "dst", (1.0 / F.col("degree")).alias("share"))
            .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
-    ranks = degrees.select(F.col("src").alias("movie_id"), F.lit(1.0 / n).alias("pr")).checkpoint()
+    # Start from degree-proportional ranks: on an undirected graph they are
+    # close to the stationary vector, so fewer rounds reach the tolerance.
+    total_degree = degrees.agg(F.sum("degree")).first()[0]
+    ranks = degrees.select(F.col("src").alias("movie_id"),
+                           (F.col("degree") / F.lit(float(total_degree))).alias("pr")).checkpoint()
     base = (1.0 - damping) / n
     for _ in range(0, MAX_ROUNDS, ROUNDS_PER_CHECKPOINT):
         current = ranks
