@@ -26,6 +26,7 @@ JOBS = {
     "cosine_scores": steps.cosine_scores,
     "top_neighbors_per_title": steps.top_neighbors_per_title,
     "neighbor_slots_lost": steps.neighbor_slots_lost,
+    "score_distribution": steps.score_distribution,
     "read_ratings_colon": ingest.read_ratings_colon,
     "read_ratings_tab": ingest.read_ratings_tab,
     "read_catalog_colon": ingest.read_catalog_colon,

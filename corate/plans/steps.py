@@ -131,3 +131,36 @@ SELECT r.title_a, r.ranked, r.kept, r.ranked - r.kept AS lost,
        CAST(coalesce(w.would_keep, 0) AS BIGINT) AS would_keep
 FROM ranked r LEFT JOIN would w USING (title_a)
 """
+
+
+# Co-rating count bands of the score distribution: lower bounds, in order.
+CO_COUNT_BANDS = (1, 2, 5, 11, 20, 50, 100, 500)
+
+
+def score_distribution(spark: SparkSession, folder: str, width: float = 0.01) -> DataFrame:
+    """Pairs per (co-rating band, score bin), to see where thresholds cut.
+
+    band is the largest lower bound in ``CO_COUNT_BANDS`` not above the
+    pair's co-rating count; score_bin is the raw score rounded down to a
+    multiple of ``width`` (NaN scores get a null bin).  One partial
+    aggregation over the pair scores.
+    """
+    scored = scored_pairs(tables.ratings(spark, folder))
+    band = F.lit(CO_COUNT_BANDS[0])
+    for lower in CO_COUNT_BANDS[1:]:
+        band = F.when(F.col("co_count") >= lower, F.lit(lower)).otherwise(band)
+    score_bin = F.when(~F.isnan("score"),
+                       F.round(F.floor(F.col("score") / F.lit(width)) * F.lit(width), 6))
+    return (scored.groupBy(band.cast("bigint").alias("co_count_band"), score_bin.alias("score_bin"))
+            .agg(F.count(F.lit(1)).alias("pairs")))
+
+
+SCORE_DISTRIBUTION_SQL = """
+SELECT CAST(CASE WHEN co_count >= 500 THEN 500 WHEN co_count >= 100 THEN 100 WHEN co_count >= 50 THEN 50
+                 WHEN co_count >= 20 THEN 20 WHEN co_count >= 11 THEN 11 WHEN co_count >= 5 THEN 5
+                 WHEN co_count >= 2 THEN 2 ELSE 1 END AS BIGINT) AS co_count_band,
+       CASE WHEN NOT isnan(score) THEN round(floor(score / 0.01) * 0.01, 6) END AS score_bin,
+       count(*) AS pairs
+FROM (""" + COSINE_SCORES_SQL + """) c
+GROUP BY 1, 2
+"""

@@ -20,6 +20,7 @@ CASES = [
     (steps.attach_titles, steps.ATTACH_TITLES_SQL),
     (steps.top_neighbors_per_title, similarity.TOP_NEIGHBORS_PER_TITLE_SQL),
     (steps.neighbor_slots_lost, steps.NEIGHBOR_SLOTS_LOST_SQL),
+    (steps.score_distribution, steps.SCORE_DISTRIBUTION_SQL),
     (ingest.read_ratings_colon, ingest.READ_RATINGS_COLON_SQL),
     (ingest.read_ratings_tab, ingest.READ_RATINGS_TAB_SQL),
     (ingest.read_catalog_colon, ingest.READ_CATALOG_COLON_SQL),
