@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.plans.similarity import item_similarities
+from corate.plans.similarity import MOVIE_SIMILARITIES_SQL, item_similarities
 from corate.session import checkpoint_root
 from corate.sources import tables
 
@@ -104,3 +104,18 @@ def pagerank(edges: DataFrame, damping: float = DAMPING,
 def similarity_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Centrality of each movie in the graph of all kept similarity pairs."""
     return pagerank(undirected_edges(item_similarities(tables.ratings(spark, folder))))
+
+
+# Reference SQL (DuckDB dialect): reachability by recursion, smallest id per component.
+
+
+SIMILARITY_GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE s AS (SELECT movie_a, movie_b FROM (""" + MOVIE_SIMILARITIES_SQL + """) x WHERE co_count >= 50),
+e AS (SELECT movie_a AS src, movie_b AS dst FROM s UNION SELECT movie_b, movie_a FROM s),
+reach(src, dst) AS (
+  SELECT DISTINCT src, src FROM e
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN e ON e.src = r.dst),
+comp AS (SELECT src AS movie_id, min(dst) AS component FROM reach GROUP BY src)
+SELECT movie_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""

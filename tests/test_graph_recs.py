@@ -109,3 +109,9 @@ def test_dense_index_numbers_wide_ids(spark):
     small = spark.createDataFrame([(7,), (9,)], "user_id bigint")
     assert sorted((r.user_id, r.user) for r in recommend.dense_index(small, "user_id", "user").collect()) \
         == [(7, 7), (9, 9)]
+
+
+def test_components_match_recursive_sql(spark):
+    folder = sf_dir("odd")
+    assert_same_rows(graph.similarity_graph_components(spark, folder),
+                     duck_rows(folder, graph.SIMILARITY_GRAPH_COMPONENTS_SQL))
