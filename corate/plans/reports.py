@@ -195,7 +195,11 @@ def top_similar_pairs_overall(spark: SparkSession, folder: str, n: int = 100,
 
 
 def genre_pair_similarity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Final similar pairs counted per (genre of movie_a, genre of movie_b)."""
+    """Final similar pairs counted per (genre of movie_a, genre of movie_b).
+
+    Scores carry four decimals, so the mean is taken over whole ten-thousandths:
+    the sum is exact and the mean does not depend on the order of addition.
+    """
     final = similar_movies(spark, folder)
     genres = tables.movies(spark, folder).select(
         "movie_id", F.split(F.col("genres"), "[|]", -1).alias("genre_list"))
@@ -207,7 +211,9 @@ def genre_pair_similarity_summary(spark: SparkSession, folder: str) -> DataFrame
                     F.coalesce("_gb", unknown).alias("_gb"))
             .select("score", "genre_a", F.explode("_gb").alias("genre_b"))
             .groupBy("genre_a", "genre_b")
-            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("score").alias("mean_score")))
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 (F.sum(F.round(F.col("score") * 10000)) / F.count(F.lit(1)) / 10000)
+                 .alias("mean_score")))
 
 
 # Threshold grid of the tuning sweep: count_above x score_above x min_count.
@@ -449,7 +455,9 @@ a AS (SELECT f.score, unnest(coalesce(ga.gl, ['unknown'])) AS genre_a,
              coalesce(gb.gl, ['unknown']) AS gbl
       FROM f LEFT JOIN g ga ON ga.movie_id = f.movie_a LEFT JOIN g gb ON gb.movie_id = f.movie_b),
 b AS (SELECT score, genre_a, unnest(gbl) AS genre_b FROM a)
-SELECT genre_a, genre_b, count(*) AS pairs, avg(score) AS mean_score FROM b GROUP BY 1, 2
+SELECT genre_a, genre_b, count(*) AS pairs,
+       sum(round(score * 10000)) / count(*) / 10000 AS mean_score
+FROM b GROUP BY 1, 2
 """
 
 THRESHOLD_SWEEP_SQL = """

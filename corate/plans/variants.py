@@ -182,14 +182,15 @@ WITH l AS (
                ORDER BY rated_at DESC NULLS LAST, arrived_at DESC, rating DESC NULLS LAST) AS rn
     FROM ratings) x
   WHERE rn = 1 AND rating IS NOT NULL AND NOT isnan(rating)),
-p AS (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, a.rating AS x, b.rating AS y
-      FROM l a JOIN l b ON a.user_id = b.user_id AND a.movie_id < b.movie_id),
-m AS (SELECT movie_a, movie_b, avg(x) AS mx, avg(y) AS my, count(*) AS co_count FROM p GROUP BY 1, 2),
-c AS (SELECT p.movie_a, p.movie_b, m.co_count, sum((x - mx) * (y - my)) AS cov,
-             sum((x - mx) * (x - mx)) AS vx, sum((y - my) * (y - my)) AS vy
-      FROM p JOIN m USING (movie_a, movie_b) GROUP BY 1, 2, 3)
-SELECT movie_a, movie_b, CASE WHEN vx * vy > 0 THEN cov / sqrt(vx * vy) END AS correlation, co_count
-FROM c WHERE co_count > 10
+s AS (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS co_count,
+             sum(a.rating) AS sx, sum(b.rating) AS sy, sum(a.rating * a.rating) AS sxx,
+             sum(b.rating * b.rating) AS syy, sum(a.rating * b.rating) AS sxy
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY 1, 2),
+t AS (SELECT *, CAST(co_count AS DOUBLE) * sxy - sx * sy AS cov,
+             sqrt((CAST(co_count AS DOUBLE) * sxx - sx * sx) * (CAST(co_count AS DOUBLE) * syy - sy * sy)) AS den
+      FROM s)
+SELECT movie_a, movie_b, CASE WHEN den > 0 THEN cov / den END AS correlation, co_count
+FROM t WHERE co_count > 10
 """
 
 JACCARD_MOVIE_SIMILARITY_SQL = """
