@@ -16,9 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corate.llm.labelled import in_fold
+
 BUCKETS = 1 << 18
 PROFILE = 400
 UNKNOWN = "und"
@@ -114,14 +116,9 @@ def identify(docs: DataFrame, known: pd.DataFrame, text_col: str = "text") -> Da
         {"lang_pred": F.col("_best.lang_pred"), "score": F.col("_best.score")}).drop("_best")
 
 
-def fold(column: str, folds: int) -> Column:
-    """A number from 0 to ``folds`` - 1 that depends only on the id."""
-    return F.crc32(F.col(column).cast("string")) % folds
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a third of them is held out from the profiles."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
-    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    held_out = in_fold("doc_id", 3, 1)
     known = profiles(docs.where(~held_out))
     return identify(docs, known).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
