@@ -11,12 +11,12 @@ Profiles are counted over all training rows.  n-grams are hashed into
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corate.llm.labelled import in_fold
@@ -24,6 +24,8 @@ from corate.llm.labelled import in_fold
 BUCKETS = 1 << 18
 PROFILE = 400
 UNKNOWN = "und"
+#: Texts with a lower score are in none of the known languages.
+LEAST_SCORE = 0.3
 #: n-grams gathered before they are counted together.
 _CHUNK = 1 << 20
 
@@ -79,13 +81,12 @@ def profiles(rows: DataFrame, text_col: str = "text", lang_col: str = "lang", si
     return counts.select("lang", "slot", place.alias("place")).where(F.col("place") < size).toPandas()
 
 
-def identify(docs: DataFrame, known: pd.DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with lang_pred and score.
+def identifier(known: pd.DataFrame) -> Callable[[Column], Column]:
+    """Column function from text to a struct of lang_pred and score.
 
     ``score`` is 1 less the distance as a share of the largest one possible.
     Texts that are null or have no letter get ``und`` and 0; so does every text
     if there are no profiles.  Ties go to the alphabetically first language.
-    Existing columns named lang_pred or score are replaced.
     """
     names = sorted(known["lang"].unique())
     slots = np.unique(known["slot"].to_numpy(np.int64))
@@ -112,8 +113,7 @@ def identify(docs: DataFrame, known: pd.DataFrame, text_col: str = "text") -> Da
             out.append((names[first], 1 - apart[first] / (size * len(own)) if len(own) else 0.0))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_best", best(F.col(text_col))).withColumns(
-        {"lang_pred": F.col("_best.lang_pred"), "score": F.col("_best.score")}).drop("_best")
+    return best
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,4 +121,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     held_out = in_fold("doc_id", 3, 1)
     known = profiles(docs.where(~held_out))
-    return identify(docs, known).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return docs.select("doc_id", held_out.alias("held_out"), identifier(known)(F.col("text")).alias("best")).select(
+        "doc_id", "held_out", "best.lang_pred", "best.score")

@@ -11,13 +11,13 @@ on at most ``FIT_ROWS`` of them, chosen by a hash of their id, and a further
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.llm import words
@@ -117,13 +117,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return Model(ratio, weight, slope, shift)
 
 
-def with_quality(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with score, the probability of label 1; null and empty texts are scored as texts without n-grams."""
+def scorer(model: Model) -> Callable[[Column], Column]:
+    """Column function from text to the probability of label 1.
+
+    Null and empty texts are scored as texts without n-grams.
+    """
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("score", score(F.col(text_col)))
+    return score
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,5 +135,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     held_out = in_fold("doc_id", 5, 0)
     model = fit(docs.where(~held_out), labels.where(~held_out))
-    return with_quality(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPT_SCORE).cast("int").alias("predicted"))
+    return docs.select("doc_id", held_out.alias("held_out"), scorer(model)(F.col("text")).alias("score")).select(
+        "*", (F.col("score") >= ACCEPT_SCORE).cast("int").alias("predicted"))
