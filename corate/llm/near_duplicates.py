@@ -43,7 +43,7 @@ REACH = 32
 #: The same for members of different classes in regions with more than ``REACH`` rows.
 FAR_REACH = 1024
 #: Of those, how many of the most alike are confirmed at least.
-NEAREST = 4
+NEAREST = 2
 #: Share of equal hashes below the threshold at which a pair is still confirmed:
 #: four standard deviations of the estimate.
 MARGIN = 0.14
