@@ -5,8 +5,10 @@ Writing: the page with the smallest id among those with equal payloads becomes a
 lines of a text file that end in CRLF, so Spark's own writer lays them out and
 commits them on any file system.
 
-Reading: the magic line ``WARC/1.0`` also splits the files, so tasks read large
-archives in parallel.  A payload may contain the magic too.  Each candidate
+Archives are compressed and hold a bounded number of records each.
+
+Reading: the magic line ``WARC/1.0`` splits the files into pieces; uncompressed
+archives are also read by several tasks at once.  A payload may contain the magic too.  Each candidate
 record therefore states where its successor must begin, and pointer jumping from
 the start of each file keeps only what is reachable: in every round the reached
 records pass the mark on and all pointers double their length, which takes as
@@ -75,28 +77,55 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYT
         field("Content-Type", F.lit("application/http; msgtype=response")),
         field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n"))
     (rows.select(record.alias("value")).write.option("lineSep", "\r\n")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+     .option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(path))
 
 
 def _field(head: str, name: str) -> Column:
     return F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}: *([^\r\n]*)", 1)
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """(file, at, chunk): what follows each magic, and the magic's byte offset in its file.
+def _chunks(spark: SparkSession, path: str) -> DataFrame:
+    """(file, block, i, chunk, head, size, payload_bytes, payload_digest) of what follows each magic.
+
+    The last two already hold for a record whose payload has no magic inside.
+    """
+    rows = (spark.read.option("lineSep", MAGIC).text(path)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("i"), F.col("value").alias("chunk"))
+            .withColumn("head", F.substring_index("chunk", "\r\n\r\n", 1))
+            .withColumn("size", _field("head", "Content-Length").try_cast("bigint")))
+    path = fresh_work_dir(spark, "archive-chunks")
+    _with_payload(rows, "chunk").drop("payload").write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _with_payload(rows: DataFrame, text: str) -> DataFrame:
+    """Adds payload, payload_bytes and payload_digest; a revisit has only what its headers state."""
+    rows = rows.withColumn("block_", F.expr(
+        f"substring(cast({text} AS binary), octet_length(head) + 5, cast(size AS int))"))
+    rows = rows.withColumn("http", F.substring_index(F.col("block_").cast("string"), "\r\n\r\n", 1))
+    revisit = _field("head", "WARC-Type") == "revisit"
+    rows = rows.withColumn("payload", F.when(~revisit, F.expr("substring(block_, octet_length(http) + 5)")))
+    return rows.withColumns({
+        "payload_bytes": F.when(revisit, _field("http", "Content-Length").try_cast("bigint"))
+        .otherwise(F.octet_length("payload")).cast("bigint"),
+        "payload_digest": F.when(revisit, F.regexp_replace(_field("head", "WARC-Payload-Digest"), "^sha1:", ""))
+        .otherwise(payload_digest(F.col("payload")))}).drop("block_", "http")
+
+
+def _candidates(chunks: DataFrame) -> DataFrame:
+    """(file, block, i, at, next): each magic's byte offset and where its successor must begin.
 
     Offsets add up from the lengths of the chunks, first within a split, then over the splits of a file.
     """
-    chunks = materialized(
-        spark.read.option("lineSep", MAGIC).text(path)
-        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("i")), "archive-chunks")
-    long = F.octet_length("value") + len(MAGIC)
+    chunks = chunks.select("file", "block", "i", "size", F.octet_length("head").alias("head"),
+                           (F.octet_length("chunk") + len(MAGIC)).cast("bigint").alias("long"))
     before = Window.partitionBy("file", "block").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = chunks.groupBy("file", "block").agg(F.sum(long).alias("size")).withColumn("base", F.coalesce(F.sum("size").over(
+    blocks = chunks.groupBy("file", "block").agg(F.sum("long").alias("all")).withColumn("base", F.coalesce(F.sum("all").over(
         Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    at = F.col("base") + F.coalesce(F.sum(long).over(before), F.lit(0)) - len(MAGIC)
-    return (chunks.join(blocks.drop("size"), ["file", "block"]).select("file", at.alias("at"), F.col("value").alias("chunk")))
+    at = F.col("base") + F.coalesce(F.sum("long").over(before), F.lit(0)) - len(MAGIC)
+    return (chunks.join(blocks.drop("all"), ["file", "block"]).withColumn("at", at).where("at >= 0")
+            .select("file", "block", "i", "at", (F.col("at") + len(MAGIC) + F.col("head") + 4 + F.col("size") + 4).alias("next")))
 
 
 def _reachable(links: DataFrame) -> DataFrame:
@@ -121,33 +150,36 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     headers state.  A response's are computed from what was read.  Text before
     the first magic or after a broken record is not reachable and left out.
     """
-    found = _candidates(spark, path).where("at >= 0")
-    head = F.substring_index("chunk", "\r\n\r\n", 1)
-    size = _field("head", "Content-Length").try_cast("bigint")
-    found = materialized(found.withColumn("head", head).withColumn("size", size).withColumn(
-        "next", F.col("at") + len(MAGIC) + F.octet_length("head") + 4 + F.col("size") + 4), "archive-candidates")
-    true = _reachable(found.where("size IS NOT NULL").select("file", "at", "next")).withColumn("true", F.lit(True))
+    chunks = _chunks(spark, path)
+    found = materialized(_candidates(chunks), "archive-candidates")
+    true = _reachable(found.where("next IS NOT NULL").select("file", "at", "next")).withColumn("true", F.lit(True))
     # A payload with the magic inside was split there: its pieces follow it up to the next true record.
     owner = F.last(F.when(F.col("true"), F.col("at")), ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
-    pieces = found.join(true, ["file", "at"], "left").withColumn("owner", owner).where("owner IS NOT NULL")
-    whole = (pieces.groupBy("file", "owner").agg(
+    owned = found.join(true, ["file", "at"], "left").withColumn("owner", owner).where("owner IS NOT NULL")
+    pieces = F.count(F.lit(1)).over(Window.partitionBy("file", "owner"))
+    owned = materialized(owned.select("file", "block", "i", "at", "owner", pieces.alias("pieces")), "archive-records")
+    key = ["file", "block", "i"]
+    columns = ["head", F.col("chunk").alias("text"), "size", "payload_bytes", "payload_digest"]
+    whole = _with_text(chunks.join(owned.where("pieces = 1").select(key), key).select(columns))
+    split = owned.where("pieces > 1")
+    if split.isEmpty():
+        return whole
+    joined = (chunks.join(split, key).groupBy("file", "owner").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "chunk"))), lambda p: p["chunk"]), MAGIC)
         .alias("text"), F.min_by("head", "at").alias("head"), F.min_by("size", "at").alias("size")))
-    block = F.expr("substring(cast(text AS binary), octet_length(head) + 5, cast(size AS int))")
-    http = F.substring_index(F.col("block").cast("string"), "\r\n\r\n", 1)
-    record_type = _field("head", "WARC-Type")
-    revisit = F.col("record_type") == "revisit"
-    payload = F.expr("substring(block, octet_length(http) + 5)")
-    return (whole.withColumn("block", block).withColumn("http", http)
-            .select("head", "http", record_type.alias("record_type"), payload.alias("payload"))
-            .select(_field("head", "WARC-Record-ID").alias("record_id"), "record_type",
-                    F.when(revisit, _field("head", "WARC-Refers-To")).alias("refers_to"),
-                    F.nullif(_field("head", "WARC-Target-URI"), F.lit("")).alias("url"),
-                    F.when(~revisit, F.col("payload")).alias("payload"),
-                    F.when(revisit, _field("http", "Content-Length").cast("bigint"))
-                    .otherwise(F.octet_length("payload")).cast("bigint").alias("payload_bytes"),
-                    F.when(revisit, F.regexp_replace(_field("head", "WARC-Payload-Digest"), "^sha1:", ""))
-                    .otherwise(payload_digest(F.col("payload"))).alias("payload_digest")))
+    return whole.union(_with_text(_with_payload(joined, "text").select("head", "text", "size", "payload_bytes", "payload_digest")))
+
+
+def _with_text(rows: DataFrame) -> DataFrame:
+    """The result's columns; the payload is cut out of the text again only where it is asked for."""
+    revisit = _field("head", "WARC-Type") == "revisit"
+    cut = F.expr("substring(cast(text AS binary), octet_length(head) + 5, cast(size AS int))")
+    http = F.octet_length(F.substring_index(cut.cast("string"), "\r\n\r\n", 1))
+    return rows.select(
+        _field("head", "WARC-Record-ID").alias("record_id"), _field("head", "WARC-Type").alias("record_type"),
+        F.when(revisit, _field("head", "WARC-Refers-To")).alias("refers_to"),
+        F.nullif(_field("head", "WARC-Target-URI"), F.lit("")).alias("url"),
+        F.when(~revisit, F.substring(cut, http + 5, F.octet_length(cut))).alias("payload"), "payload_bytes", "payload_digest")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
