@@ -9,17 +9,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.session import materialized
+
+#: Labelled documents that a classifier learns from.
+LABELLED_ROWS = 200_000
+
 
 def in_fold(column: str, folds: int, one: int) -> Column:
     """Whether the id falls into this one of ``folds`` parts; never for a null id."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % folds == one, F.lit(False))
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[DataFrame, DataFrame]:
-    """(id, text, label) of documents labelled 0 or 1, and (id, label) alone; the higher of an id's labels counts."""
-    known = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id"))
-             .agg(F.max(F.col(label_col).cast("int")).alias("label")))
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id"), known
+def with_labels(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
+                most: int = LABELLED_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(id, text, label) of documents labelled 0 or 1, and (id, label) alone; the higher of an id's labels counts.
+
+    At most ``most`` ids take part, chosen by a hash.  They are few enough to go
+    to every task, so the texts are never shuffled.
+    """
+    known = materialized(
+        labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+        .agg(F.max(F.col(label_col).cast("int")).alias("label")).orderBy(F.xxhash64("id"), "id").limit(most), "labels")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id"), known
 
 
 def class_counts(texts: DataFrame, slots_of: Callable[[str | None], np.ndarray], slots: int) -> np.ndarray:

@@ -4,7 +4,7 @@ Every n-gram that occurs in a text, however often, is one feature.  It is scaled
 by the log ratio of its frequencies in good and bad texts, and a linear model
 with hinge loss is fitted on top by dual coordinate descent.
 
-The log ratios are counted over all labelled rows.  The linear model is fitted
+The log ratios are counted over at most ``labelled.LABELLED_ROWS`` texts.  The linear model is fitted
 on at most ``FIT_ROWS`` of them, chosen by a hash of their id, and a further
 ``FIT_ROWS // 4`` turn its margins into probabilities.
 """

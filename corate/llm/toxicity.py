@@ -6,7 +6,7 @@ sequences (mean and largest over its runs of four bytes), so inflected and
 compound forms count too.  The network reads a window in both directions,
 attention weighs its words, and the highest window decides for the text.
 
-Word and character statistics are counted over all labelled rows.  The network
+Word and character statistics are counted over at most ``labelled.LABELLED_ROWS`` texts.  The network
 is trained in numpy on at most ``FIT_ROWS`` texts of each label, chosen by a
 hash of their id, a fifth of which turn its output into probabilities.
 """
