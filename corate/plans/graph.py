@@ -13,8 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.operators import components
 from corate.plans.similarity import MOVIE_SIMILARITIES_SQL, item_similarities
-from corate.session import checkpoint_root
+from corate.session import checkpoint_root, materialized
 from corate.sources import tables
 
 ROUNDS_PER_CHECKPOINT = 12
@@ -31,29 +32,8 @@ def undirected_edges(similarities: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(movie_id, component): the smallest vertex id reachable from each vertex.
-
-    Min-label propagation: every vertex takes the smallest label among itself
-    and its neighbours until no label changes.
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = (edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-              .withColumnRenamed("src", "movie_id")).checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
-        offered = (edges.join(labels.withColumnRenamed("movie_id", "src"), "src")
-                   .groupBy("dst").agg(F.min("label").alias("offer"))
-                   .withColumnRenamed("dst", "movie_id"))
-        updated = (labels.join(offered, "movie_id", "left")
-                   .select("movie_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved")))
-        updated = updated.checkpoint()
-        if updated.where("_moved").isEmpty():
-            edges.unpersist()
-            return updated.select("movie_id", F.col("label").alias("component"))
-        labels = updated.select("movie_id", "label")
-    raise RuntimeError("connected components did not converge")
+    """(movie_id, component): the smallest vertex id reachable from each vertex."""
+    return components.connected_components(edges, "src", "dst").withColumnRenamed("vertex", "movie_id")
 
 
 def similarity_graph_components(spark: SparkSession, folder: str, min_count: int = 50) -> DataFrame:
@@ -103,7 +83,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING,
 
 def similarity_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Centrality of each movie in the graph of all kept similarity pairs."""
-    return pagerank(undirected_edges(item_similarities(tables.ratings(spark, folder))))
+    edges = undirected_edges(item_similarities(tables.ratings(spark, folder)))
+    return pagerank(materialized(edges, "similarity-edges"))
 
 
 # Reference SQL (DuckDB dialect): reachability by recursion, smallest id per component.
