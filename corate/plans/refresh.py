@@ -10,6 +10,8 @@ ones; the thresholds are applied to the merged sums.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,22 +121,57 @@ def similarities_from_stats(stats: DataFrame) -> DataFrame:
     return similarity.round_scores(kept).select(*SIMILARITY_COLUMNS)
 
 
-def incremental_refresh(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Apply ``batch`` to the pair sums and histories stored under ``root``.
+_VERSION = re.compile(r"version-(\d+)-[0-9a-f]{8}-(.+)")
 
-    Each stored table is its newest committed attempt; the refresh reads
-    those and commits new attempts, so the stored state moves forward only
-    once the new sums are completely written.  Returns the refreshed
-    similarity table, stored under ``root/similarities``.
+
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """(number, batch id, folder) of every version begun under ``root``, the newest first."""
+    found = [(_VERSION.fullmatch(name), path) for name, path in stages.child_folders(spark, root)]
+    return sorted(((int(m[1]), m[2], path) for m, path in found if m), reverse=True)
+
+
+def _store_version(stats: DataFrame, histories: DataFrame, root: str, number: int, batch_id: str) -> DataFrame:
+    """Store pair sums, histories and similarities as one version; gives the similarities.
+
+    The similarities come last: a version counts only once they are complete.
     """
-    stats = stages.read_attempt(spark, f"{root}/pair_stats")
-    histories = stages.read_attempt(spark, f"{root}/histories")
-    merged_stats, merged_histories = refresh_pair_stats(stats, histories, batch)
-    stages.write_attempt(merged_stats, f"{root}/pair_stats")
-    stages.write_attempt(merged_histories, f"{root}/histories")
-    stages.write_attempt(similarities_from_stats(stages.read_attempt(spark, f"{root}/pair_stats")),
-                         f"{root}/similarities")
-    return stages.read_attempt(spark, f"{root}/similarities")
+    spark = stats.sparkSession
+    folder = f"{root}/version-{number:08d}-{uuid.uuid4().hex[:8]}-{batch_id}"
+    stages.write_stage(stats, f"{folder}/pair_stats")
+    stages.write_stage(histories, f"{folder}/histories")
+    stages.write_stage(similarities_from_stats(stages.read_stage(spark, f"{folder}/pair_stats")),
+                       f"{folder}/similarities")
+    return stages.read_stage(spark, f"{folder}/similarities")
+
+
+def start_state(ratings: DataFrame, root: str) -> DataFrame:
+    """Store the first version under ``root`` from ``ratings``; gives its similarity table."""
+    histories = hist.user_histories(ratings).select("user_id", "history", "n_entries")
+    return _store_version(pairs.pair_stats(ratings), histories, root, 0, "start")
+
+
+def incremental_refresh(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Apply ``batch`` to the state stored under ``root`` and return the new similarity table.
+
+    Pair sums, histories and similarities move forward together, as one version
+    named after ``batch_id`` (any text fit for a folder name, one for each
+    batch).  A run that stopped left an incomplete version, which is passed
+    over, so running it again starts from the state before the batch.  A batch
+    that is already part of the state is not added again.
+    """
+    def complete(version: tuple[int, str, str]) -> bool:
+        return stages.is_complete(spark, f"{version[2]}/similarities")
+
+    versions = _versions(spark, root)
+    newest = next(filter(complete, versions), None)
+    if newest is None:
+        raise FileNotFoundError(f"no complete state under {root}")
+    number, _, folder = newest
+    if any(complete(v) for v in versions if v[1] == batch_id):
+        return stages.read_stage(spark, f"{folder}/similarities")
+    merged = refresh_pair_stats(stages.read_stage(spark, f"{folder}/pair_stats"),
+                                stages.read_stage(spark, f"{folder}/histories"), batch)
+    return _store_version(*merged, root, number + 1, batch_id)
 
 
 def incremental_similarity_refresh(spark: SparkSession, folder: str,
@@ -144,11 +181,8 @@ def incremental_similarity_refresh(spark: SparkSession, folder: str,
     r = tables.ratings(spark, folder)
     root = root or fresh_work_dir(spark, "incremental")
     before = F.col("arrived_at") < F.lit(cutoff)
-    stored = r.where(before)
-    stages.write_attempt(pairs.pair_stats(stored), f"{root}/pair_stats")
-    stages.write_attempt(hist.user_histories(stored).select("user_id", "history", "n_entries"),
-                         f"{root}/histories")
-    return incremental_refresh(spark, root, r.where(~before))
+    start_state(r.where(before), root)
+    return incremental_refresh(spark, root, r.where(~before), f"from-{cutoff:%Y%m%dT%H%M%S}")
 
 
 def daily_refresh(ratings: DataFrame, run_date: dt.date, path: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from corate.plans import refresh, reports, similarity
+from corate.sources import stages, tables
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
 
 
@@ -26,10 +28,34 @@ def test_incremental_equals_full_for_several_cutoffs(spark):
         assert_same_rows(got, full)
 
 
+@pytest.mark.parametrize("writes", [0, 1, 2, 3])
+def test_refresh_run_again_after_a_stop(spark, monkeypatch, writes):
+    r = tables.ratings(spark, sf_dir("sf0.01"))
+    full = similarity.item_similarities(r).collect()
+    early = F.col("arrived_at") < F.lit(refresh.REFRESH_CUTOFF)
+    root = tempfile.mkdtemp(prefix="corate-refresh-")
+    refresh.start_state(r.where(early), root)
+    done, write = [], stages.write_stage
+
+    def stopping(df, path):
+        if len(done) == writes:
+            raise InterruptedError(path)
+        write(df, path)
+        done.append(path)
+
+    monkeypatch.setattr(stages, "write_stage", stopping)
+    if writes < 3:
+        with pytest.raises(InterruptedError):
+            refresh.incremental_refresh(spark, root, r.where(~early), "late")
+    else:
+        refresh.incremental_refresh(spark, root, r.where(~early), "late")
+    monkeypatch.setattr(stages, "write_stage", write)
+    assert_same_rows(refresh.incremental_refresh(spark, root, r.where(~early), "late"), full)
+
+
 def test_daily_rerun_touches_only_its_partition(spark):
     folder = sf_dir("sf0.001")
     path = tempfile.mkdtemp(prefix="corate-daily-") + "/t"
-    from corate.sources import tables
     r = tables.ratings(spark, folder)
     d1, d2 = dt.date(2024, 6, 30), dt.date(2026, 6, 30)
     first = refresh.daily_refresh(r, d1, path).collect()
