@@ -19,6 +19,7 @@ from corate.streaming.state import VersionedTable, read_batches, run_available
 TYPED_RATINGS = ("file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, "
                  "rated_at timestamp")
 QUARANTINE = "file_name string, line_no bigint, line string, reason string"
+EVENTS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, arrived_at timestamp"
 EMPTY_STATS = "movie_a bigint, movie_b bigint, sum_xx double, sum_yy double, sum_xy double, co_count bigint"
 EMPTY_HISTORIES = "user_id bigint, history array<struct<movie_id:bigint,rating:double>>, n_entries bigint"
 
@@ -53,20 +54,27 @@ def start_rating_line_ingest(lines: DataFrame, root: str) -> tuple[DataFrame, Da
 
 # Replayed events.
 
-def start_dedup(ratings: DataFrame, root: str, delay: str = "1 hour") -> DataFrame:
-    """Append each distinct rating event once to ``root/events``.
+def start_dedup(ratings: DataFrame, root: str) -> DataFrame:
+    """Store each distinct rating event once under ``root/events``.
 
-    Replays are identical in every column, arrival time included, so the
-    arrival time is the watermark: state for an event is dropped once the
-    stream has moved ``delay`` past its arrival.  The file sink commits each
-    batch exactly once.
+    Replays are identical in every column, arrival time included, so a batch is
+    compared with the stored events of its own span of arrival times.  Events
+    may come in any order and however late.
     """
+    spark = ratings.sparkSession
     cols = ["user_id", "movie_id", "rating", "rated_at", "arrived_at"]
-    distinct = ratings.withWatermark("arrived_at", delay).dropDuplicates(cols)
-    run_available(distinct.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", _checkpoint(root, "dedup"))
-                  .option("path", f"{root}/events"))
-    return ratings.sparkSession.read.parquet(f"{root}/events").select(*cols)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+        known = read_batches(spark, f"{root}/events", EVENTS, before=batch_id).where(
+            F.col("arrived_at").isNull() | F.col("arrived_at").between(F.lit(first), F.lit(last))).alias("known")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in cols]
+        new = batch.select(*cols).distinct().alias("new").join(known, same, "left_anti")
+        stages.write_attempt(new, f"{root}/events/batch={batch_id}")
+
+    run_available(ratings.writeStream.foreachBatch(write_batch)
+                  .option("checkpointLocation", _checkpoint(root, "dedup")))
+    return read_batches(spark, f"{root}/events", EVENTS)
 
 
 # Daily windows with a lateness limit.

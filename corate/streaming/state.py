@@ -70,11 +70,14 @@ class VersionedTable:
         stages.write_attempt(df, self.path(version))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The union of the newest committed attempt of every ``batch=<id>`` folder."""
-    chosen = [stages.latest_attempt(spark, full) for name, full in stages.child_folders(spark, root)
-              if name.startswith("batch=")]
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """The union of the newest committed attempt of every ``batch=<id>`` folder,
+    or of those with an id under ``before``."""
+    folders = [(int(name.removeprefix("batch=")), full) for name, full in stages.child_folders(spark, root)
+               if name.startswith("batch=")]
+    chosen = [stages.latest_attempt(spark, full) for batch_id, full in folders
+              if before is None or batch_id < before]
     chosen = [p for p in chosen if p is not None]
     if not chosen:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*chosen)
+    return spark.read.schema(schema).parquet(*chosen)

@@ -12,6 +12,7 @@ import tempfile
 from corate.operators import histories, pairs
 from corate.streaming import jobs
 from corate.streaming.state import arrivals
+from tests.conftest import assert_same_rows
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, arrived_at timestamp"
 
@@ -66,5 +67,17 @@ def test_dedup_keeps_each_event_once(spark):
     whole, source = _batches(spark, f"{work}/in", _rows(), 10)
     replay = whole.limit(5)
     replay.coalesce(1).write.parquet(f"{work}/in/slice-9999")
-    got = jobs.start_dedup(arrivals(spark, source, whole.schema, 1), f"{work}/out", delay="1000 days")
+    got = jobs.start_dedup(arrivals(spark, source, whole.schema, 1), f"{work}/out")
     assert got.count() == whole.distinct().count()
+
+
+def test_dedup_keeps_events_that_arrive_out_of_order(spark):
+    # made-up events: the second slice is years older than the first, the third repeats both
+    work = tempfile.mkdtemp(prefix="corate-stream-")
+    new, old = dt.datetime(2026, 1, 1), dt.datetime(2020, 1, 1)
+    slices = [[(1, 1, 4.0, new, new)], [(1, 2, 3.0, old, old), (1, 3, None, None, None)],
+              [(1, 1, 4.0, new, new), (1, 2, 3.0, old, old), (1, 3, None, None, None)]]
+    for i, rows in enumerate(slices):
+        spark.createDataFrame(rows, jobs.EVENTS).coalesce(1).write.parquet(f"{work}/in/slice-{i}")
+    stream = arrivals(spark, f"{work}/in/slice-*/*.parquet", spark.createDataFrame([], jobs.EVENTS).schema, 1)
+    assert_same_rows(jobs.start_dedup(stream, f"{work}/out"), slices[2])
