@@ -266,28 +266,18 @@ def sampled_cosine_similarities(spark: SparkSession, folder: str) -> DataFrame:
 
 MINHASHES = 64
 BAND_ROWS = 2
-MIN_RATERS = 10
 MIN_ESTIMATE = 0.1
 
 
-def minhash_signatures(ratings: DataFrame, hashes: int = MINHASHES,
-                       min_raters: int = MIN_RATERS) -> DataFrame:
+def minhash_signatures(ratings: DataFrame, hashes: int = MINHASHES) -> DataFrame:
     """(movie_id, signature): ``hashes`` min-hashes of each movie's rater set.
 
-    The minimum per (movie, hash) is a partial aggregation, so a popular
-    movie's raters are reduced map-side.  Movies with at most ``min_raters``
-    raters are left out: they cannot share more than that many raters with
-    any other movie.
+    All minima are columns of one partial aggregation, so a popular movie's
+    raters are reduced map-side and repeated ratings change nothing.
     """
-    raters = pairs.rated_rows(ratings).select("user_id", "movie_id").distinct()
-    sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    big = sizes.where(F.col("n") > min_raters).select("movie_id")
-    mins = (raters.join(big, "movie_id", "left_semi")
-            .select("movie_id", F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))).alias("i"), "user_id")
-            .groupBy("movie_id", "i").agg(F.min(F.xxhash64("user_id", "i")).alias("h")))
-    return (mins.groupBy("movie_id")
-            .agg(F.array_sort(F.collect_list(F.struct("i", "h"))).alias("_s"))
-            .select("movie_id", F.transform("_s", lambda e: e["h"]).alias("signature")))
+    minima = [F.min(F.xxhash64("user_id", F.lit(i))) for i in range(hashes)]
+    return (pairs.rated_rows(ratings).groupBy("movie_id")
+            .agg(F.array(*minima).alias("signature")))
 
 
 def minhash_pairs(ratings: DataFrame, hashes: int = MINHASHES, band_rows: int = BAND_ROWS,

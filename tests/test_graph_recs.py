@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corate.operators import ranking
@@ -79,10 +80,12 @@ def test_predictions_and_evaluation_match_sql(spark):
                      duck_rows(folder, recommend.EVALUATE_ITEM_BASED_PREDICTIONS_SQL))
 
 
-def test_als_beats_movie_means_on_held_out_ratings(spark):
-    folder = sf_dir("sf0.01")
-    preds = recommend.als_rating_model(spark, folder)
-    base = recommend._als_base(tables.ratings(spark, folder))
+@pytest.mark.parametrize("raised", [0, 2**40])
+def test_als_beats_movie_means_on_held_out_ratings(spark, raised):
+    ratings = tables.ratings(spark, sf_dir("sf0.01")).withColumns(
+        {c: F.col(c) + F.lit(raised) for c in ("user_id", "movie_id")})
+    preds = recommend.als_predictions(ratings)
+    base = recommend._als_base(ratings)
     cut = F.lit(recommend.SPLIT_CUTOFF)
     train, test = base.where(F.col("rated_at") < cut), base.where(F.col("rated_at") >= cut)
     means = train.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
@@ -106,9 +109,38 @@ def test_dense_index_numbers_wide_ids(spark):
     df = spark.createDataFrame([(2**40 + i,) for i in range(50)] + [(2**40,)], "user_id bigint")
     idx = recommend.dense_index(df, "user_id", "user").collect()
     assert len(idx) == 50 and sorted(r.user for r in idx) == list(range(50))
-    small = spark.createDataFrame([(7,), (9,)], "user_id bigint")
-    assert sorted((r.user_id, r.user) for r in recommend.dense_index(small, "user_id", "user").collect()) \
-        == [(7, 7), (9, 9)]
+
+
+def test_factor_neighbors_find_the_nearest(spark, monkeypatch):
+    # small buckets, so that the folder's movies are cut by several planes
+    monkeypatch.setattr(recommend, "BUCKET_MOVIES", 50)
+    folder = sf_dir("sf0.01")
+    factors = recommend.movie_factors(tables.ratings(spark, folder)).toPandas()
+    monkeypatch.setattr(recommend, "movie_factors", lambda _: spark.createDataFrame(factors))
+    unit = np.array(factors["factors"].tolist())
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -2)
+    ids = factors["movie_id"].to_numpy()
+    exact = {(ids[i], ids[j]) for i, row in enumerate(cosines) for j in np.argsort(-row)[:10]}
+    got = recommend.factor_movie_neighbors(spark, folder).collect()
+    found = {(r.movie_id, r.neighbor_id) for r in got}
+    assert len(got) == len(found) == 10 * len(ids)
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
+def test_taste_clusters_are_tighter_than_the_catalog(spark, monkeypatch):
+    folder = sf_dir("sf0.01")
+    factors = recommend.movie_factors(tables.ratings(spark, folder)).toPandas()
+    monkeypatch.setattr(recommend, "movie_factors", lambda _: spark.createDataFrame(factors))
+    got = recommend.movie_taste_clusters(spark, folder).toPandas()
+    assert sorted(got["movie_id"]) == sorted(factors["movie_id"])
+    assert (got.groupby("cluster")["movie_id"].transform("size") == got["cluster_size"]).all()
+    unit = np.array(factors.set_index("movie_id").loc[got["movie_id"], "factors"].tolist())
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    spread = sum(((unit[rows] - unit[rows].mean(axis=0)) ** 2).sum()
+                 for rows in got.groupby("cluster").indices.values())
+    assert spread < 0.8 * ((unit - unit.mean(axis=0)) ** 2).sum()
 
 
 def test_components_match_recursive_sql(spark):

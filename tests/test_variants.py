@@ -103,6 +103,13 @@ def test_minhash_finds_planted_overlap(spark):
     assert (1, 3) not in got and (2, 3) not in got
 
 
+def test_minhash_covers_movies_with_few_raters(spark):
+    # made-up raters: two movies with the same ten, one with a single other
+    rows = [(u, m, 4.0) for u in range(10) for m in (1, 2)] + [(99, 3, 4.0)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    assert [tuple(r)[:3] for r in variants.minhash_pairs(df).collect()] == [(1, 2, 1.0)]
+
+
 def test_minhash_estimates_track_exact_jaccard(spark):
     folder = sf_dir("sf0.01")
     exact = {(r.movie_a, r.movie_b): r.jaccard
