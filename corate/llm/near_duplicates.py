@@ -14,9 +14,9 @@ smallest id stays.  The work is spread like this:
    depth its ``REACH`` nearest neighbours share.  A range partitioning splits
    regions of any size.
 3. Pairs whose signatures agree well enough are confirmed on their full sets.
-4. Links are merged into classes.  Regions with more rows than ``REACH`` whose
-   members are then still in different classes are compared once more, only
-   across classes, so the comparison can reach ``FAR_REACH`` rows.
+4. Links are merged into classes.  Regions whose members are then still in
+   different classes are compared once more, only across classes, so the
+   comparison can reach ``FAR_REACH`` rows and confirm every likely pair close by.
 """
 
 from __future__ import annotations
@@ -40,13 +40,15 @@ HASHES = TREES * TREE_HASHES
 MIN_DEPTH = 4
 #: Rows compared before and after each one in a tree's order.
 REACH = 32
-#: The same for members of different classes in regions with more than ``REACH`` rows.
+#: The same for members of different classes, once links are merged.
 FAR_REACH = 1024
 #: Of those, how many of the most alike are confirmed at least.
 NEAREST = 2
 #: Share of equal hashes below the threshold at which a pair is still confirmed:
 #: four standard deviations of the estimate.
 MARGIN = 0.14
+#: The same below which, across classes, only the ``NEAREST`` are confirmed: two standard deviations.
+LIKELY_MARGIN = 0.07
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _FLIP = _rng.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
@@ -100,13 +102,11 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, size: int = SHINGLE_
         run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary, regions array<bigint>")
 
 
-def _forest_rows(reps: DataFrame, above: int = 1) -> DataFrame:
-    """(region, signature, rep, label) per representative and tree, for regions of more than
-    ``above`` rows with different labels."""
+def _forest_rows(reps: DataFrame) -> DataFrame:
+    """(region, signature, rep, label) per representative and tree, for regions with different labels."""
     rows = reps.select("rep", "label", F.posexplode("regions").alias("tree", "region"))
-    shared = (rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"),
-                                         F.max("label").alias("high"))
-              .where((F.col("n") > above) & (F.col("low") < F.col("high"))).select("region"))
+    shared = (rows.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+              .where("low < high").select("region"))
     skip = F.expr(f"tree * {TREE_HASHES}")
     turned: Column = F.concat(F.expr(f"substring(signature, tree * {TREE_HASHES} + 1)"),
                               F.substring(F.col("signature"), F.lit(1), skip))
@@ -138,8 +138,12 @@ def _rank(of: np.ndarray, alike: np.ndarray) -> np.ndarray:
     return out
 
 
-def _neighbours(rows: DataFrame, least_alike: float, reach: int) -> DataFrame:
-    """(a, b) near each other in a tree's order, alike by signature and of different labels."""
+def _neighbours(rows: DataFrame, least_alike: float, likely: float, reach: int) -> DataFrame:
+    """(a, b) near each other in a tree's order, alike by signature and of different labels.
+
+    Of each row's pairs these are the ``NEAREST``, and all within ``REACH`` rows that are at least
+    ``likely`` alike.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
         for batch in batches:
@@ -164,7 +168,7 @@ def _neighbours(rows: DataFrame, least_alike: float, reach: int) -> DataFrame:
                 alike = _alike(sig, i, j)
                 good = alike >= least_alike
                 i, j, alike = i[good], j[good], alike[good]
-                near = (_rank(i, alike) < NEAREST) | (_rank(j, alike) < NEAREST)
+                near = ((alike >= likely) & (j - i <= REACH)) | (_rank(i, alike) < NEAREST) | (_rank(j, alike) < NEAREST)
                 yield pa.record_batch({"a": pa.array(np.minimum(rep[i], rep[j])[near]),
                                        "b": pa.array(np.maximum(rep[i], rep[j])[near])})
             tail = region[-reach:], rep[-reach:], label[-reach:], sig[-reach:]
@@ -219,15 +223,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .agg(F.min(F.struct("doc_id", "signature", "regions")).alias("r"))
         .select("set_a", "set_b", F.col("r.doc_id").alias("rep"), "r.signature", "r.regions"), "near-duplicate-sets")
 
-    def links(rows: DataFrame, reach: int) -> DataFrame:
-        pairs = materialized(_neighbours(rows, min_percent / 100 - MARGIN, reach), "near-duplicate-pairs")
+    def links(rows: DataFrame, likely: float, reach: int) -> DataFrame:
+        pairs = materialized(_neighbours(rows, min_percent / 100 - MARGIN, likely, reach), "near-duplicate-pairs")
         return _confirmed(pairs, docs, id_col, text_col, size, min_percent)
 
-    near = links(_forest_rows(reps.withColumn("label", F.col("rep"))), REACH)
+    near = links(_forest_rows(reps.withColumn("label", F.col("rep"))), np.inf, REACH)
     classes = connected_components(near, "a", "b").select(F.col("vertex").alias("rep"), "component")
     label = F.coalesce("component", "rep").alias("label")
-    dense = _forest_rows(reps.join(classes, "rep", "left").select("rep", "signature", "regions", label), REACH)
-    far = links(dense, FAR_REACH)
+    apart = _forest_rows(reps.join(classes, "rep", "left").select("rep", "signature", "regions", label))
+    far = links(apart, min_percent / 100 - LIKELY_MARGIN, FAR_REACH)
     classes = connected_components(classes.toDF("a", "b").union(far), "a", "b")
     labelled = (signed.join(reps.select("set_a", "set_b", "rep"), ["set_a", "set_b"], "left")
                 .join(classes.select(F.col("vertex").alias("rep"), "component"), "rep", "left"))
