@@ -16,8 +16,3 @@ def utc_date(ts: Column) -> Column:
 def utc_month(ts: Column) -> Column:
     """The first day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
-
-
-def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """A timestamp from whole seconds since the Unix epoch."""
-    return F.timestamp_seconds(seconds)
