@@ -28,20 +28,3 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, partitions:
     prior = part_max.select("_pid", F.max("_pmax").over(earlier).alias("_prior"))
     return (local.join(F.broadcast(prior), "_pid")
             .select(order_col, F.greatest("_local", "_prior").alias("before")))
-
-
-def flag_late(ratings: DataFrame, lateness_days: int = 2, partitions: int | None = None,
-              max_before_all: DataFrame | None = None) -> DataFrame:
-    """Add ``too_late`` to every row with a rated_at.
-
-    ``arrival`` and ``event`` are whole microseconds since the epoch.  Rows
-    with a null rated_at still count as arrivals but have no event time.
-    """
-    spark = ratings.sparkSession
-    partitions = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    keyed = ratings.withColumn("arrival", F.unix_micros("arrived_at")).withColumn(
-        "event", F.unix_micros("rated_at"))
-    before = prefix_max_before(keyed, "arrival", "event", partitions)
-    limit = F.col("before") - F.lit(lateness_days * DAY_MICROS)
-    return (keyed.join(before, "arrival", "left")
-            .withColumn("too_late", F.coalesce(F.col("event") < limit, F.lit(False))))

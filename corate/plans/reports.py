@@ -511,23 +511,6 @@ FROM j
 """
 
 
-LATENESS_DAYS = 2
-
-
-def daily_movie_windows(flagged: DataFrame) -> DataFrame:
-    """(day, movie_id, rows, mean_rating) of the on-time rows with an event time."""
-    usable = F.col("rating").isNotNull() & ~F.isnan("rating")
-    return (flagged.where(F.col("rated_at").isNotNull() & ~F.col("too_late"))
-            .groupBy(utc_date(F.col("rated_at")).alias("day"), "movie_id")
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg(F.when(usable, F.col("rating"))).alias("mean_rating")))
-
-
-def windowed_ratings(ratings: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Daily counts and means per movie, rows later than the limit along arrival order dropped."""
-    from corate.operators.lateness import flag_late
-    return daily_movie_windows(flag_late(ratings, lateness_days))
-
-
 WINDOWED_MOVIE_RATINGS_SQL = """
 WITH a AS (SELECT epoch_us(arrived_at) AS arrival, max(epoch_us(rated_at)) AS v FROM ratings GROUP BY 1),
 b AS (SELECT arrival, max(v) OVER (ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
