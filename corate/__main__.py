@@ -1,7 +1,8 @@
-"""Run one job over a data folder and store its result as Parquet.
+"""Run one job over a data folder and store its result as Parquet, or the whole job on text files.
 
-    spark-submit --py-files corate.zip -m corate similar_movies /data/ml /out/similar
-    python -m corate movie_similarity_job /data/ml /out/result
+    python -m corate similar_movies /data/ml /out/similar
+    python -m corate text_files /data/ratings.dat /data/movies.dat /out/neighbors
+    python -m corate text_files /data/u.data /data/u.item /out/neighbors --layout tab --resume
 
 The data folder holds the ``ratings``, ``movies``, ``rating_lines`` and
 ``movie_lines`` Parquet tables.  Jobs that keep their own stages write them
@@ -65,15 +66,33 @@ JOBS = {
 }
 
 
-def main(argv: list[str] | None = None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="corate", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_folder")
-    parser.add_argument("output")
-    parser.add_argument("--master", default=None)
-    args = parser.parse_args(argv)
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--master", default=None)
+    chosen = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name in sorted(JOBS):
+        one = chosen.add_parser(name, parents=[common])
+        one.add_argument("data_folder")
+        one.add_argument("output")
+    files = chosen.add_parser("text_files", parents=[common], help="rating and catalog files to neighbor text")
+    files.add_argument("ratings")
+    files.add_argument("catalog")
+    files.add_argument("output")
+    files.add_argument("--layout", choices=sorted(jobs.CATALOG_LAYOUT_FOR), default="colon")
+    files.add_argument("--resume", action="store_true", help="reuse the finished steps of a stopped run")
+    files.add_argument("--on-bad-id", choices=["drop", "error"], default="drop")
+    return parser
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
-    JOBS[args.job](spark, args.data_folder).write.mode("errorifexists").parquet(args.output)
+    if args.job == "text_files":
+        jobs.similarity_job_on_files(spark, args.ratings, args.catalog, args.output, args.layout, args.resume,
+                                     args.on_bad_id)
+    else:
+        JOBS[args.job](spark, args.data_folder).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

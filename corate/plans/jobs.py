@@ -30,7 +30,7 @@ from corate.plans.similarity import (
     MOVIE_SIMILARITIES_SQL, NEIGHBOR_COLUMNS, SIMILAR_MOVIES_SQL, SIMILARITY_COLUMNS,
     rank_similarities)
 from corate.session import fresh_work_dir
-from corate.sources import catalog_lines, neighbor_text, rating_lines, stages, tables
+from corate.sources import catalog_lines, neighbor_text, rating_lines, stages, tables, text_files
 
 CATALOG_LAYOUT_FOR = {rating_lines.COLON_LAYOUT: "colon", rating_lines.TAB_LAYOUT: "pipe"}
 
@@ -123,6 +123,30 @@ def neighbor_text_folder(spark: SparkSession, root: str) -> str | None:
     return stages.latest_attempt(spark, JobFolders(root).neighbors)
 
 
+def similarity_job_on_files(spark: SparkSession, ratings_path: str, catalog_path: str, output: str,
+                            layout: str = rating_lines.COLON_LAYOUT, resume: bool = False,
+                            on_bad_id: str = "drop") -> DataFrame:
+    """Run the whole job on text files and return the lines it wrote to ``output``.
+
+    Steps are stored beside the output, in ``<output>-steps``; the text moves to
+    ``output`` once it is complete, so that folder holds a finished result or
+    does not exist.  A finished one is refused, or returned as it is with
+    ``resume``, which also reuses the finished steps of a stopped run.  Resume
+    with the same input files.
+    """
+    output = output.rstrip("/")
+    if resume and stages.is_complete(spark, output):
+        return neighbor_text.read_lines(spark, output)
+    if stages.path_exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
+    steps = f"{output}-steps"
+    run_similarity_job(spark, text_files.read_rating_lines(spark, ratings_path, layout),
+                       text_files.read_catalog_lines(spark, catalog_path, CATALOG_LAYOUT_FOR[layout]),
+                       steps, layout, resume, on_bad_id)
+    stages.publish(spark, neighbor_text_folder(spark, steps), output)
+    return neighbor_text.read_lines(spark, output)
+
+
 # Query functions over a data folder; each run gets a fresh job folder.
 
 def movie_similarity_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,8 @@ def read_ratings(lines: DataFrame, layout: str = COLON_LAYOUT, on_bad_id: str =
         keep = (F.when(F.col("verdict") == SHORT, F.lit(False))
                 .when(F.col("verdict") == BAD_ID,
                       F.raise_error(F.concat(F.lit("bad id in "), F.col("file_name"),
-                                             F.lit(" line "), F.col("line_no").cast("string"))))
+                                             F.lit(" line "), F.col("line_no").cast("string"),
+                                             F.lit(": "), F.col("line"))))
                 .otherwise(F.col("verdict") == KEPT))
     else:
         keep = F.col("verdict") == KEPT

@@ -82,3 +82,14 @@ def read_attempt(spark: SparkSession, path: str) -> DataFrame:
     if attempt is None:
         raise FileNotFoundError(f"no complete attempt under {path}")
     return spark.read.parquet(attempt)
+
+
+def publish(spark: SparkSession, stored: str, path: str) -> None:
+    """Move a finished folder to ``path``, which must not exist, so that readers see all of it or nothing."""
+    fs, target = _filesystem(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(f"{path} exists already")
+    if target.getParent() is not None:
+        fs.mkdirs(target.getParent())
+    if not fs.rename(_filesystem(spark, stored)[1], target):
+        raise OSError(f"could not move {stored} to {path}")
