@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 
 from corate.plans import (
-    graph, ingest, jobs, outputs, recommend, refresh, reports, similarity, steps, variants)
+    evaluation, graph, ingest, jobs, outputs, recommend, refresh, reports, similarity, steps, variants)
 from corate.session import build_session
 
 JOBS = {
@@ -60,6 +60,10 @@ JOBS = {
     "item_based_rating_predictions": recommend.item_based_rating_predictions,
     "evaluate_item_based_predictions": recommend.evaluate_item_based_predictions,
     "recommend_movies_for_users": recommend.recommend_movies_for_users,
+    "top_neighbors_by_pearson": variants.top_neighbors_by_pearson,
+    "recommendation_coverage_report": evaluation.recommendation_coverage_report,
+    "evaluate_recommendation_lists": evaluation.evaluate_recommendation_lists,
+    "missing_neighbor_reasons": evaluation.missing_neighbor_reasons,
     "als_rating_model": recommend.als_rating_model,
     "factor_movie_neighbors": recommend.factor_movie_neighbors,
     "movie_taste_clusters": recommend.movie_taste_clusters,

@@ -18,7 +18,7 @@ from corate.operators import cleaning, pairs, ranking, similarity, titles
 from corate.plans.ingest import READ_CATALOG_COLON_SQL
 from corate.plans.similarity import (
     COSINE_SCORES_SQL, MOVIE_SIMILARITIES_SQL, NEIGHBOR_COLUMNS, SIMILAR_MOVIES_SQL,
-    TITLED_SIMILARITIES_SQL, item_similarities, similar_movies)
+    SIMILARITY_COLUMNS, TITLED_SIMILARITIES_SQL, item_similarities, similar_movies)
 from corate.session import fresh_work_dir
 from corate.sources import catalog_lines, stages, tables
 
@@ -170,13 +170,28 @@ def neighbors_of(similarities: DataFrame, catalog: DataFrame, movie_id: int,
                     "score", "co_count", "rank"))
 
 
+def similarities_of(ratings: DataFrame, movie_id: int) -> DataFrame:
+    """The rows of the similarity table that name one movie, from the ratings of its raters alone."""
+    rated = pairs.weighted_ratings(pairs.rated_rows(ratings))
+    own = rated.where(F.col("movie_id") == movie_id).select(
+        "user_id", F.col("rating").alias("own"), F.col("weight").alias("own_weight"))
+    first = F.col("movie_id") < movie_id
+    co_ratings = rated.where(F.col("movie_id") != movie_id).join(own, "user_id").select(
+        F.least("movie_id", F.lit(movie_id)).alias("movie_a"), F.greatest("movie_id", F.lit(movie_id)).alias("movie_b"),
+        F.when(first, F.col("rating")).otherwise(F.col("own")).alias("rating_a"),
+        F.when(first, F.col("own")).otherwise(F.col("rating")).alias("rating_b"),
+        (F.col("weight") * F.col("own_weight")).alias("weight"))
+    scored = similarity.cosine_scores(pairs.pair_sums(co_ratings))
+    return similarity.round_scores(similarity.filter_similar(scored)).select(*SIMILARITY_COLUMNS)
+
+
 def neighbors_of_movie(spark: SparkSession, folder: str, movie_id: int | None = None) -> DataFrame:
     """Neighbors of one movie; by default the most-rated movie of the folder."""
     r = tables.ratings(spark, folder)
     if movie_id is None:
         movie_id = (r.groupBy("movie_id").count()
                     .orderBy(F.col("count").desc(), F.col("movie_id")).first()["movie_id"])
-    return neighbors_of(item_similarities(r), tables.movies(spark, folder), movie_id)
+    return neighbors_of(similarities_of(r, movie_id), tables.movies(spark, folder), movie_id)
 
 
 def top_similar_pairs_overall(spark: SparkSession, folder: str, n: int = 100,

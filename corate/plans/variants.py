@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corate.functions.scoring import cosine
-from corate.operators import cleaning, pairs, similarity
+from corate.operators import cleaning, pairs, ranking, similarity, titles
 from corate.sources import tables
 
 MIN_CO_RATERS = 10
@@ -66,6 +66,40 @@ def pearson_movie_similarity(spark: SparkSession, folder: str,
                        F.when(den > 0, cov / den).alias("correlation"), "co_count")
 
 
+def neighbors_by_correlation(ratings: DataFrame, catalog: DataFrame, n: int = ranking.TOP_N,
+                             count_above: int = MIN_CO_RATERS, min_count: int = ranking.MIN_COUNT) -> DataFrame:
+    """The ten best pairs per anchor title by mean-centred correlation over all co-ratings.
+
+    Pairs with a constant, NaN or infinite side have no correlation and are left
+    out.  Ratings are moved to start at zero first: that changes no correlation
+    but keeps the sums small, so a constant added to every rating has no effect.
+    """
+    rated = pairs.rated_rows(ratings)
+    finite = F.abs("rating") < float("inf")
+    lowest = rated.where(finite).agg(F.min("rating")).first()[0] or 0.0
+    moved = pairs.weighted_ratings(rated).withColumn("rating", F.col("rating") - F.lit(lowest))
+    w, x, y = F.col("weight").cast("double"), F.col("rating_a"), F.col("rating_b")
+    sums = (pairs.weighted_co_ratings(moved, partitions=pairs.pair_partitions(rated)).groupBy("movie_a", "movie_b")
+            .agg(F.sum("weight").cast("bigint").alias("co_count"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+                 F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"), F.sum(w * x * y).alias("sxy"),
+                 ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varied"))
+            .where((F.col("co_count") > count_above) & F.col("varied")))
+    c = F.col("co_count").cast("double")
+    spread_a, spread_b = c * F.col("sxx") - F.col("sx") * F.col("sx"), c * F.col("syy") - F.col("sy") * F.col("sy")
+    value = (c * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.sqrt(spread_a) * F.sqrt(spread_b))
+    # Halves go away from zero; a value within 1e-9 of one counts as a half.
+    rounded = F.signum("value") * F.floor(F.abs("value") * 10000 + 0.5 + 1e-5) / 10000 + 0.0
+    scored = (sums.select("movie_a", "movie_b", value.alias("value"), "co_count").where(~F.isnan("value"))
+              .select("movie_a", "movie_b", rounded.alias("score"), "co_count"))
+    top = ranking.top_neighbors(titles.attach_titles(scored, catalog), n).where(F.col("co_count") >= min_count)
+    return top.select("movie_a", "movie_b", "title_a", "title_b", F.col("score").alias("correlation"), "co_count", "rank")
+
+
+def top_neighbors_by_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked similar titles by correlation, to compare with those by cosine."""
+    return neighbors_by_correlation(tables.ratings(spark, folder), tables.movies(spark, folder))
+
+
 def jaccard_movie_similarity(spark: SparkSession, folder: str,
                              common_above: int = MIN_CO_RATERS) -> DataFrame:
     """Overlap of rater sets per pair: common, union size and their ratio."""
@@ -193,6 +227,22 @@ SELECT movie_a, movie_b, CASE WHEN den > 0 THEN cov / den END AS correlation, co
 FROM t WHERE co_count > 10
 """
 
+TOP_NEIGHBORS_BY_PEARSON_SQL = """
+WITH r AS (SELECT user_id, movie_id, rating FROM ratings WHERE rating IS NOT NULL),
+p AS (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, a.rating AS x, b.rating AS y
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id < b.movie_id),
+usable AS (SELECT movie_a, movie_b, count(*) AS co_count, avg(x) AS mx, avg(y) AS my FROM p GROUP BY 1, 2
+           HAVING count(*) > 10 AND bool_and(isfinite(x) AND isfinite(y)) AND min(x) < max(x) AND min(y) < max(y)),
+c AS (SELECT movie_a, movie_b, any_value(co_count) AS co_count,
+             sum((x - mx) * (y - my)) / sqrt(sum((x - mx) * (x - mx)) * sum((y - my) * (y - my))) AS v
+      FROM p JOIN usable USING (movie_a, movie_b) GROUP BY 1, 2),
+t AS (SELECT movie_a, movie_b, coalesce(ma.title, 'Unknown') AS title_a, coalesce(mb.title, 'Unknown') AS title_b,
+             sign(v) * floor(abs(v) * 10000 + 0.5 + 1e-5) / 10000 + 0.0 AS correlation, co_count
+      FROM c LEFT JOIN movies ma ON ma.movie_id = movie_a LEFT JOIN movies mb ON mb.movie_id = movie_b),
+k AS (SELECT *, row_number() OVER (PARTITION BY title_a ORDER BY correlation DESC, movie_b, movie_a) AS rank FROM t)
+SELECT * FROM k WHERE rank <= 10 AND co_count >= 50
+"""
+
 JACCARD_MOVIE_SIMILARITY_SQL = """
 WITH s AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating IS NOT NULL),
 c AS (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS common

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corate.plans import ingest, outputs, reports, similarity, steps
+from corate.plans import evaluation, ingest, outputs, reports, similarity, steps, variants
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
 
 CASES = [
@@ -50,6 +50,10 @@ CASES = [
     (reports.threshold_sweep, reports.THRESHOLD_SWEEP_SQL),
     (reports.merge_catalog_updates, reports.MERGE_CATALOG_UPDATES_SQL),
     (reports.catalog_coverage_report, reports.CATALOG_COVERAGE_REPORT_SQL),
+    (variants.top_neighbors_by_pearson, variants.TOP_NEIGHBORS_BY_PEARSON_SQL),
+    (evaluation.recommendation_coverage_report, evaluation.RECOMMENDATION_COVERAGE_REPORT_SQL),
+    (evaluation.evaluate_recommendation_lists, evaluation.EVALUATE_RECOMMENDATION_LISTS_SQL),
+    (evaluation.missing_neighbor_reasons, evaluation.MISSING_NEIGHBOR_REASONS_SQL),
 ]
 
 
