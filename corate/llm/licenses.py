@@ -2,7 +2,8 @@
 
 Phrases are counted wherever their words stand next to each other.  Notices are
 found by an exact set-similarity join between the lines of all documents and
-``NOTICES``: a line matches if it has at least ``MIN_SHARE`` of a notice's words.
+``NOTICES``: a line matches if it has at least ``MIN_SHARE`` of a notice's words,
+among them those that name the license.
 
 The words of the notices are put into one order, the rarest in the documents
 first.  A line that matches a notice of t words must have one of the first
@@ -25,17 +26,17 @@ from corate.session import materialized
 MIN_SHARE = 0.8
 #: Phrase and label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Label and wording of common short notices.
+#: Label, wording, and words that name the license, of common short notices.
 NOTICES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("gpl-3.0", "Licensed under the GNU General Public License, version 3"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "nc"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "sa"),
+    ("gpl-3.0", "Licensed under the GNU General Public License, version 3", "general public 3"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
 ]
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -72,27 +73,28 @@ def _phrase_columns(spaced: str) -> dict[str, Column]:
             "base_labels": F.array_compact(F.array(*labels))}
 
 
-def _notice_words() -> list[tuple[str, list[str]]]:
-    return [(label, sorted(set(re.sub(_GAP, " ", text.lower()).split()))) for label, text in NOTICES]
+def _notice_words() -> list[tuple[str, list[str], list[str]]]:
+    return [(label, sorted(set(re.sub(_GAP, " ", text.lower()).split())), name.split()) for label, text, name in NOTICES]
 
 
 def _notices(spark: SparkSession, docs: DataFrame, text_col: str) -> tuple[DataFrame, list[str]]:
-    """(word, notice, label, words, place, need) per notice and prefix word; and all prefix words.
+    """(word, notice, label, words, name, place, need) per notice and prefix word; and all prefix words.
 
     ``words`` are in the global order; counting them takes one pass over the documents.
     """
     notices = _notice_words()
-    vocabulary = sorted({w for _, ws in notices for w in ws})
+    vocabulary = sorted({w for _, ws, _ in notices for w in ws})
     own = F.array_intersect(F.split(_spaced(F.col(text_col)), " +"), F.array(*map(F.lit, vocabulary)))
     n = dict(docs.select(F.explode(own).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect())
     rows, prefix = [], set()
-    for i, (label, ws) in enumerate(notices):
+    for i, (label, ws, name) in enumerate(notices):
         ordered = sorted(ws, key=lambda w: (n.get(w, 0), w))
         need = math.ceil(MIN_SHARE * len(ordered))
         for place, word in enumerate(ordered[:len(ordered) - need + 1]):
             prefix.add(word)
             rows.append(F.struct(F.lit(word).alias("word"), F.lit(i).alias("notice"), F.lit(label).alias("label"),
-                                 F.array(*map(F.lit, ordered)).alias("words"), F.lit(place).alias("place"),
+                                 F.array(*map(F.lit, ordered)).alias("words"),
+                                 F.array(*map(F.lit, name)).cast("array<string>").alias("name"), F.lit(place).alias("place"),
                                  F.lit(need).alias("need")))
     return spark.range(1).select(F.inline(F.array(*rows))), sorted(prefix)
 
@@ -126,7 +128,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .join(F.broadcast(notices), "word")
                .where((F.size("has") >= F.col("need")) & (F.size("words") - F.col("place") >= F.col("need")))
                .withColumn("share", F.size(common) / F.size("words"))
-               .where(F.size(common) >= F.col("need"))
+               .where((F.size(common) >= F.col("need")) & (F.size(F.array_except("name", "has")) == 0))
                # A line gets the label of the notice it has most of.
                .groupBy("row", "line").agg(F.max("share").alias("share"), F.max_by("label", F.struct("share", "label")).alias("label"))
                .groupBy("row").agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))

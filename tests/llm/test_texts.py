@@ -111,6 +111,16 @@ def test_license_phrases_and_notices(spark):
     assert (rows[5].base_labels, rows[5].labels, rows[5].score) == ("", "mit", 1.0)
 
 
+def license_labels(spark, texts):
+    return [r.labels for r in sorted(licenses.license_notices(docs(spark, texts)).collect())]
+
+
+def test_a_notice_needs_the_name_of_its_license(spark):
+    assert license_labels(spark, [
+        "Released under the GNU General Public License", "Licensed under CC BY 4.0",
+        "Licensed under the GNU General Public License, version 2"]) == ["gpl", "cc-by", "gpl"]
+
+
 @pytest.mark.parametrize(("module", "column", "marks"), [(quality, "quality", "## $$ !!"), (toxicity, "toxic", "grumblefuss")])
 def test_classifiers_on_held_out_rows(spark, module, column, marks):
     """The marked word is invented for the test; every third text has it."""
