@@ -3,7 +3,7 @@
 Phrases are counted wherever their words stand next to each other.  Notices are
 found by an exact set-similarity join between the lines of all documents and
 ``NOTICES``: a line matches if it has at least ``MIN_SHARE`` of a notice's words,
-among them those that name the license.
+among them those that name the license.  It can match several notices.
 
 The words of the notices are put into one order, the rarest in the documents
 first.  A line that matches a notice of t words must have one of the first
@@ -129,8 +129,6 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .where((F.size("has") >= F.col("need")) & (F.size("words") - F.col("place") >= F.col("need")))
                .withColumn("share", F.size(common) / F.size("words"))
                .where((F.size(common) >= F.col("need")) & (F.size(F.array_except("name", "has")) == 0))
-               # A line gets the label of the notice it has most of.
-               .groupBy("row", "line").agg(F.max("share").alias("share"), F.max_by("label", F.struct("share", "label")).alias("label"))
                .groupBy("row").agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
     every = F.array_distinct(F.concat("base_labels", F.coalesce("more", F.array().cast("array<string>"))))
     return found.join(matches, "row", "left").select(

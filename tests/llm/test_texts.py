@@ -121,6 +121,12 @@ def test_a_notice_needs_the_name_of_its_license(spark):
         "Licensed under the GNU General Public License, version 2"]) == ["gpl", "cc-by", "gpl"]
 
 
+def test_every_notice_of_a_line_counts(spark):
+    assert license_labels(spark, [
+        "Licensed under the Apache License, Version 2.0. Released under the MIT License.",
+        "Licensed under CC BY-NC 4.0. Licensed under CC BY-SA 4.0."]) == ["apache-2.0,mit", "cc-by,cc-by-nc,cc-by-sa"]
+
+
 @pytest.mark.parametrize(("module", "column", "marks"), [(quality, "quality", "## $$ !!"), (toxicity, "toxic", "grumblefuss")])
 def test_classifiers_on_held_out_rows(spark, module, column, marks):
     """The marked word is invented for the test; every third text has it."""
