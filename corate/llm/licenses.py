@@ -1,16 +1,16 @@
 """License notices in documents: fixed phrases, and notices that are mostly there.
 
 Phrases are counted wherever their words stand next to each other.  Notices are
-found by an exact set-similarity join between the lines of all documents and
-``NOTICES``: a line matches if it has at least ``MIN_SHARE`` of a notice's words,
-among them those that name the license.  It can match several notices.
+found by an exact set-similarity join between the words of all documents and
+``NOTICES``.  A notice of n words matches wherever 2 n words in a row, on however
+many lines, have at least ``MIN_SHARE`` of its distinct words, among them those
+that name the license.  The same words can match several notices.
 
 The words of the notices are put into one order, the rarest in the documents
-first.  A line that matches a notice of t words must have one of the first
-t - need + 1 of them (prefix filter), enough words (length filter), and from
-the first common one on enough words left in the notice (positional filter).
-So only lines with a rare notice word are compared.  Everything is column
-expressions and joins.
+first.  Words that match a notice of t distinct words have one of the first
+t - need + 1 of them (prefix filter).  So a text is cut into overlapping blocks,
+long enough to hold every run of words whole, and only blocks with a rare notice
+word are compared.  Everything is column expressions and joins.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
 ]
+#: Words in a row that are searched for a notice, per word of it.
+SPREAD = 2
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -74,11 +76,12 @@ def _phrase_columns(spaced: str) -> dict[str, Column]:
 
 
 def _notice_words() -> list[tuple[str, list[str], list[str]]]:
-    return [(label, sorted(set(re.sub(_GAP, " ", text.lower()).split())), name.split()) for label, text, name in NOTICES]
+    """Label, words and name of each notice."""
+    return [(label, re.sub(_GAP, " ", text.lower()).split(), name.split()) for label, text, name in NOTICES]
 
 
-def _notices(spark: SparkSession, docs: DataFrame, text_col: str) -> tuple[DataFrame, list[str]]:
-    """(word, notice, label, words, name, place, need) per notice and prefix word; and all prefix words.
+def _notices(spark: SparkSession, docs: DataFrame, text_col: str) -> tuple[DataFrame, list[str], int]:
+    """(word, label, words, name, need, width) per notice and prefix word; all prefix words; the largest width.
 
     ``words`` are in the global order; counting them takes one pass over the documents.
     """
@@ -87,16 +90,25 @@ def _notices(spark: SparkSession, docs: DataFrame, text_col: str) -> tuple[DataF
     own = F.array_intersect(F.split(_spaced(F.col(text_col)), " +"), F.array(*map(F.lit, vocabulary)))
     n = dict(docs.select(F.explode(own).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect())
     rows, prefix = [], set()
-    for i, (label, ws, name) in enumerate(notices):
-        ordered = sorted(ws, key=lambda w: (n.get(w, 0), w))
+    for label, ws, name in notices:
+        ordered = sorted(set(ws), key=lambda w: (n.get(w, 0), w))
         need = math.ceil(MIN_SHARE * len(ordered))
-        for place, word in enumerate(ordered[:len(ordered) - need + 1]):
+        for word in ordered[:len(ordered) - need + 1]:
             prefix.add(word)
-            rows.append(F.struct(F.lit(word).alias("word"), F.lit(i).alias("notice"), F.lit(label).alias("label"),
+            rows.append(F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"),
                                  F.array(*map(F.lit, ordered)).alias("words"),
-                                 F.array(*map(F.lit, name)).cast("array<string>").alias("name"), F.lit(place).alias("place"),
-                                 F.lit(need).alias("need")))
-    return spark.range(1).select(F.inline(F.array(*rows))), sorted(prefix)
+                                 F.array(*map(F.lit, name)).cast("array<string>").alias("name"),
+                                 F.lit(need).alias("need"), F.lit(SPREAD * len(ws)).alias("width")))
+    return spark.range(1).select(F.inline(F.array(*rows))), sorted(prefix), SPREAD * max(len(ws) for _, ws, _ in notices)
+
+
+def _most_in_a_row(step: int) -> Column:
+    """The most words of a notice that ``width`` words in a row have, beginning in the first ``step`` of a block."""
+    def common(at: Column) -> Column:
+        run = F.slice("block", at, F.col("width"))
+        return F.when(F.size(F.array_except("name", run)) == 0, F.size(F.array_intersect("words", run))).otherwise(0)
+
+    return F.array_max(F.transform(F.sequence(F.lit(1), F.least(F.size("block"), F.lit(step))), common))
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,26 +122,26 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without one.  A null text counts as empty.
     """
     spark = docs.sparkSession
-    notices, prefix = _notices(spark, docs, text_col)
+    notices, prefix, step = _notices(spark, docs, text_col)
+    rare = F.array(*map(F.lit, prefix))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rare = F.col("spaced").rlike(" (" + "|".join(prefix) + ") ")
-    lines = F.when(rare, F.filter(F.transform(F.split(text, "\n"), _spaced),
-                                  lambda line: line.rlike(" (" + "|".join(prefix) + ") ")))
+    words = F.when(F.col("spaced").rlike(" (" + "|".join(prefix) + ") "), F.split(F.trim("spaced"), " +"))
+    blocks = F.when(F.col("words").isNotNull(), F.filter(
+        F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(step)), lambda at: F.slice("words", at, 2 * step)),
+        lambda block: F.arrays_overlap(block, rare)))
     found = materialized(
-        docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), text.alias(text_col),
-                    _spaced(text).alias("spaced"))
-        .select("doc_id", "row", _n_words(F.col("spaced")).alias("n_words"), lines.alias("lines"),
-                *[c.alias(k) for k, c in _phrase_columns("spaced").items()]), "license-phrases")
-
-    blocks = (found.select("row", F.posexplode("lines").alias("line", "text"))
-              .select("row", "line", F.array_distinct(F.split(F.trim("text"), " +")).alias("has")))
-    common = F.array_intersect("words", "has")
-    matches = (blocks.select("row", "line", "has", F.explode(F.array_intersect("has", F.array(*map(F.lit, prefix)))).alias("word"))
+        docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), _spaced(text).alias("spaced"))
+        .select("doc_id", "row", _n_words(F.col("spaced")).alias("n_words"), words.alias("words"),
+                *[c.alias(k) for k, c in _phrase_columns("spaced").items()])
+        .withColumn("blocks", blocks).drop("words"), "license-phrases")
+
+    matches = (found.select("row", F.explode("blocks").alias("block"))
+               .select("row", "block", F.explode(F.array_intersect("block", rare)).alias("word"))
                .join(F.broadcast(notices), "word")
-               .where((F.size("has") >= F.col("need")) & (F.size("words") - F.col("place") >= F.col("need")))
-               .withColumn("share", F.size(common) / F.size("words"))
-               .where((F.size(common) >= F.col("need")) & (F.size(F.array_except("name", "has")) == 0))
-               .groupBy("row").agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
+               .where((F.size(F.array_intersect("words", "block")) >= F.col("need"))
+                      & (F.size(F.array_except("name", "block")) == 0))
+               .withColumn("most", _most_in_a_row(step)).where("most >= need")
+               .groupBy("row").agg(F.collect_set("label").alias("more"), F.max(F.col("most") / F.size("words")).alias("share")))
     every = F.array_distinct(F.concat("base_labels", F.coalesce("more", F.array().cast("array<string>"))))
     return found.join(matches, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",

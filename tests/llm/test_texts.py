@@ -127,6 +127,16 @@ def test_every_notice_of_a_line_counts(spark):
         "Licensed under CC BY-NC 4.0. Licensed under CC BY-SA 4.0."]) == ["apache-2.0,mit", "cc-by,cc-by-nc,cc-by-sa"]
 
 
+def test_notices_over_several_lines(spark):
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\n"
+           "License, v. 2.0. If a copy of the MPL was not distributed with this file")
+    far = " ".join(f"{w} {BASE}" for w in "released under the mit license".split())
+    assert license_labels(spark, [bsd, mpl, *(f"{BASE[:n]} {bsd}\n{mpl}" for n in range(0, 160, 20)), far]) == [
+        "bsd", "mpl-2.0", *["bsd,mpl-2.0"] * 8, ""]
+
+
 @pytest.mark.parametrize(("module", "column", "marks"), [(quality, "quality", "## $$ !!"), (toxicity, "toxic", "grumblefuss")])
 def test_classifiers_on_held_out_rows(spark, module, column, marks):
     """The marked word is invented for the test; every third text has it."""
