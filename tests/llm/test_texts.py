@@ -180,3 +180,12 @@ def test_languages(spark):
     texts = ["the dog", "DIE KATZE und", None, "", "12 — !!", "the dog " * 20_000]
     rows = docs(spark, texts).select("doc_id", find(F.col("text")).alias("r")).collect()
     assert [r.r.lang_pred for r in sorted(rows)] == ["en", "de", "und", "und", "und", "en"]
+
+
+def test_unlearned_languages_score_low(spark):
+    from pyspark.sql import functions as F
+    known = spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de")], "text string, lang string")
+    find = languages.identifier(languages.profiles(known))
+    texts = ["the cat", "кошка и собака", "猫和狗", "η γάτα και ο σκύλος"]
+    scores = [r.s for r in sorted(docs(spark, texts).select("doc_id", find(F.col("text"))["score"].alias("s")).collect())]
+    assert scores[0] >= languages.LEAST_SCORE > max(scores[1:])
