@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from corate.llm import contamination, languages, near_duplicates, packing, quality
 from corate.session import materialized
 
+#: Words of a shingle when near duplicates are compared.
+SHINGLE_WORDS = 5
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, learned from the labels table."""
@@ -35,7 +38,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest id."""
-    return _without(docs, near_duplicates.near_duplicate_classes(docs).where(~F.col("kept")))
+    return _without(docs, near_duplicates.near_duplicate_classes(docs, size=SHINGLE_WORDS).where(~F.col("kept")))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
