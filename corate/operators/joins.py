@@ -1,4 +1,4 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins that check sizes before broadcasting and that spread keys with many rows."""
 
 from __future__ import annotations
 
@@ -20,3 +20,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if kept.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(kept)
     return kept
+
+
+#: Rows of one key that a single task can well take.
+LIGHT_ROWS = 10_000
+#: Keys with more rows than that are sent to all tasks; there are never more of them than this.
+HEAVY_KEYS = 100_000
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], n_rows: int, how: str = "inner",
+                light_rows: int = LIGHT_ROWS) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, whatever share of the rows one key holds.
+
+    ``lookup`` has a column ``n``, the number of rows with that key, and ``n_rows``
+    is the number of all rows.  Keys above ``light_rows`` (or a 100,000th of all
+    rows, if that is more) go to every task, so their rows stay where they are.
+    That their number is bounded follows from the threshold.  All other keys are
+    joined by shuffling.  ``rows`` is read several times and should be stored.
+    ``how`` is inner or left; a null key matches nothing.
+    """
+    most = max(light_rows, n_rows // HEAVY_KEYS)
+    if n_rows <= most:
+        return rows.join(lookup.drop("n"), keys, how)
+    heavy = F.broadcast(lookup.where(F.col("n") > most).drop("n"))
+    light = lookup.where(F.col("n") <= most).drop("n")
+    columns = [*rows.columns, *(c for c in light.columns if c not in keys)]
+    return (rows.join(heavy, keys).select(columns)
+            .union(rows.join(heavy.select(keys), keys, "left_anti").join(light, keys, how).select(columns)))
