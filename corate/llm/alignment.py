@@ -10,9 +10,8 @@ adds up the rows of B' that a row of A points at, so its entries are the linked
 tokens with the number of bytes that they share.  The same product of the
 matrices tokens by groups links all tokens that share a group.
 
-No token of either tokenizer goes on from a word over a following blank.  So
-texts are cut there, all new pieces of some texts are aligned together as one
-long text, and pieces that have been seen are looked up.
+Texts are aligned together, one after the other, and multiplied in blocks that
+end where a group does, so no link is cut and long texts need no more memory.
 
 Counting how often two ids are linked takes the whole corpus.  The links are
 stored with the documents; the counts of the most frequent pairs, up to a fixed
@@ -33,6 +32,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -45,14 +45,11 @@ TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 #: Pairs of ids whose counts are sent to every task.
 FREQUENT_PAIRS = 1 << 20
-#: Pieces of text that a worker remembers, and their greatest length.
-CACHED_PIECES = 200_000
-CACHED_LENGTH = 64
-#: Bytes of texts whose new pieces are aligned together.
+#: Bytes of texts that are encoded together, and that one product covers unless a group is longer.
 _TOGETHER = 1 << 20
-
-# A blank after anything but white space, unless the text ends there.
-_CUT = re.compile(r"(?<=\S) (?!\Z)")
+_MANY_BLANKS = 100_000
+#: How a byte-level tokenizer splits a text before it merges bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Rows(NamedTuple):
@@ -69,14 +66,17 @@ def product(a: Rows, b: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.cumsum(size)
     at = np.repeat(b.start[a.column] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
     row, column = np.repeat(row, size), b.column[at]
-    order = np.lexsort((column, row))
-    row, column = row[order], column[order]
-    first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (column[1:] != column[:-1])][:len(row)])
+    new = (row[1:] != row[:-1]) | (column[1:] != column[:-1])
+    if not ((row[1:] > row[:-1]) | (column[1:] >= column[:-1])).all():
+        order = np.lexsort((column, row))
+        row, column = row[order], column[order]
+        new = (row[1:] != row[:-1]) | (column[1:] != column[:-1])
+    first = np.flatnonzero(np.r_[True, new][:len(row)])
     return row[first], column[first], np.diff(np.r_[first, len(row)])
 
 
 def product_entries(a: Rows, b: Rows) -> np.ndarray:
-    """How many sums of products each row of a x b takes, without multiplying."""
+    """How many products each row of a x b adds up, without multiplying."""
     total = np.r_[0, np.cumsum(np.diff(b.start)[a.column])]
     return total[a.start[1:]] - total[a.start[:-1]]
 
@@ -100,94 +100,109 @@ class Pairs(NamedTuple):
         return np.frombuffer(b"".join(links.to_pylist()), dtype=self.kind).astype(np.int64), np.r_[0, ends] // self.kind.itemsize
 
 
-class Piece(NamedTuple):
-    """A part of a text as both tokenizers write it; ``links`` are pairs of ids, numbered as ``Pairs`` does."""
+class Aligned(NamedTuple):
+    """How both tokenizers write one text; ``links`` are pairs of ids, numbered as ``Pairs`` does."""
+
+    n_a: int = 0
+    n_b: int = 0
+    n_groups: int = 0
+    n_shared: int = 0
+    groups: bytes = b""
+    links: bytes = b""
+
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    n_shared: int
-    groups: bytes
-    links: bytes
+def _byte_tokens(definition: str) -> dict[bytes, int]:
+    """The tokens of a byte-level vocabulary whose ids rise in the order of its merges."""
+    model, letters = json.loads(definition), _byte_letters()
+    special = {token["content"] for token in model["added_tokens"]}
+    vocabulary = {token: i for token, i in model["model"]["vocab"].items() if token not in special}
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("token ids don't follow the order of merges")
+    return {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
 
 
 class Aligner:
-    """Aligns texts; ``a`` is the definition of a byte-level tokenizer, ``b`` a model of pieces with byte fallback."""
+    """Aligns texts; ``a`` defines a byte-level tokenizer, ``b`` is a model of pieces with byte fallback."""
 
     def __init__(self, a: str, b: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a, self.b = Tokenizer.from_str(a), SentencePieceProcessor(model_proto=b)
-        self.a.encode_special_tokens = True
-        letters = _byte_letters()
-        vocabulary = json.loads(a)["model"]["vocab"]
-        self.bytes_a = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items() if letters.keys() >= set(token)}
+        self.definition, tokens = a, _byte_tokens(a)
+        self.a = tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=tokens, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=b)
+        self.bytes_a = {i: token for token, i in tokens.items()}
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
-        self.pairs = Pairs(self.a.get_vocab_size(), self.b.vocab_size())
-        self.seen: dict[str, Piece | None] = {}
-
-    def learn(self, texts: list[str]) -> dict[str, Piece | None]:
-        """Each text as a piece; None where a tokenizer doesn't give its bytes back."""
-        out: dict[str, Piece | None] = {}
-        good, ids_a, ids_b, size_a, size_b, ends = [], [], [], [], [], [0]
-        many_a = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, many_a, self.b.encode(texts, num_threads=1), strict=True):
-            whole, a = b" " + text.encode(), a.ids
-            said_a, said_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
-            if b"".join(said_a) == whole == b"".join(said_b):
-                good.append(text)
+        self.pairs = Pairs(max(tokens.values()) + 1, len(self.bytes_b))
+        # Ids as text: within a group of A, at its end, within a group of B, at its end.
+        self.said = [f"{i}{mark}".encode() for size, marks in zip(self.pairs, (",|", ",;"), strict=True)
+                     for mark in marks for i in range(size)]
+
+    def _ids_a(self, text: str) -> list[int]:
+        # The fast way runs out of stack on some hundred thousand blanks in a row.
+        if len(text) > _MANY_BLANKS and re.search(rf"\s{{{_MANY_BLANKS}}}", text):
+            slow = Tokenizer.from_str(self.definition)
+            slow.encode_special_tokens = True
+            return slow.encode(text, add_special_tokens=False).ids
+        return self.a.encode_ordinary(text)
+
+    def align(self, texts: list[str | None]) -> list[Aligned]:
+        """Each text as both write it; without tokens if it is empty or one of them doesn't give its bytes back."""
+        ids_a, ids_b, size_a, size_b, ends, at = [], [], [], [], [0], []
+        for text, b in zip(texts, self.b.encode([text or "" for text in texts], num_threads=1), strict=True):
+            a = self._ids_a(" " + text) if text else []
+            said_a, said_b = list(map(self.bytes_a.__getitem__, a)), list(map(self.bytes_b.__getitem__, b))
+            at.append(len(ends) - 1)
+            if text and b"".join(said_a) == b" " + text.encode() == b"".join(said_b):
                 ids_a += a
                 ids_b += b
                 size_a += map(len, said_a)
                 size_b += map(len, said_b)
-                ends.append(ends[-1] + len(whole))
+                ends.append(ends[-1] + sum(size_a[len(size_a) - len(a):]))
             else:
-                out[text] = None
-        if good:
-            arrays = (np.array(x, dtype=np.int64) for x in (ids_a, ids_b, size_a, size_b, ends))
-            out.update(zip(good, _aligned(self.pairs, *arrays), strict=True))
-        return out
-
-    def align(self, texts: list[str | None]) -> list[list[Piece]]:
-        """The pieces of each text; none for a text that can't be aligned."""
-        if len(self.seen) > CACHED_PIECES:
-            self.seen.clear()
-        cut = [_CUT.split(text) if text else [] for text in texts]
-        new = self.learn(sorted({piece for pieces in cut for piece in pieces if piece not in self.seen}))
-        self.seen.update(new)
-        out = [[self.seen[piece] for piece in pieces] for pieces in cut]
-        for piece in new:
-            if len(piece) > CACHED_LENGTH:
-                del self.seen[piece]
-        return [[] if None in pieces else pieces for pieces in out]
-
-
-def _aligned(pairs: Pairs, ids_a: np.ndarray, ids_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
-             ends: np.ndarray) -> list[Piece]:
-    """The pieces of one long text, which end at ``ends``."""
-    end_a, end_b = np.cumsum(size_a), np.cumsum(size_b)
-    # A covers consecutive bytes with each token; each byte has one token of B.
-    by_byte = Rows(np.arange(ends[-1] + 1), np.repeat(np.arange(len(ids_b)), size_b))
-    i, j, _ = product(Rows(np.r_[0, end_a], np.arange(ends[-1])), by_byte)
-    links = pairs.number(ids_a[i], ids_b[j])
-    groups = np.intersect1d(end_a, end_b)
-    last_a, last_b = np.searchsorted(end_a, groups) + 1, np.searchsorted(end_b, groups) + 1
-    in_group = Rows(np.arange(len(ids_a) + 1), np.searchsorted(groups, end_a))
-    shared = np.r_[0, np.cumsum(product_entries(in_group, Rows(np.r_[0, last_b], np.arange(len(ids_b)))))]
-    said_a, said_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-    said = [f"{','.join(said_a[a:a_end])}|{','.join(said_b[b:b_end])}" for (a, a_end), (b, b_end) in zip(
-        pairwise([0, *last_a.tolist()]), pairwise([0, *last_b.tolist()]), strict=True)]
-    at_a, at_b, at_group = (np.searchsorted(e, ends, side="right").tolist() for e in (end_a, end_b, groups))
-    at_link = np.searchsorted(i, at_a).tolist()
-    return [Piece(a_end - a, b_end - b, g_end - g, int(shared[a_end] - shared[a]), ";".join(said[g:g_end]).encode(),
-                  links[k:k_end].tobytes())
-            for (a, a_end), (b, b_end), (g, g_end), (k, k_end) in zip(*map(pairwise, (at_a, at_b, at_group, at_link)), strict=True)]
+                at[-1] = -1
+        arrays = (np.array(x, dtype=np.int64) for x in (ids_a, ids_b, size_a, size_b, ends))
+        found = self._aligned(*arrays) if ids_a else []
+        return [found[i] if i >= 0 else Aligned() for i in at]
+
+    def _aligned(self, ids_a: np.ndarray, ids_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
+                 ends: np.ndarray) -> list[Aligned]:
+        """The texts that end at ``ends``, one after the other."""
+        end_a, end_b = np.cumsum(size_a), np.cumsum(size_b)
+        groups = np.intersect1d(end_a, end_b, assume_unique=True)
+        last_a, last_b = np.searchsorted(end_a, groups) + 1, np.searchsorted(end_b, groups) + 1
+
+        rows, links = [], []
+        cuts = np.flatnonzero(np.diff(groups // _TOGETHER, append=-1))
+        for (a, a_end), (b, b_end) in zip(pairwise([0, *last_a[cuts]]), pairwise([0, *last_b[cuts]]), strict=True):
+            # Each token of A covers consecutive bytes; each byte has one token of B.
+            bytes_of_a = np.r_[0, np.cumsum(size_a[a:a_end])]
+            n = np.arange(bytes_of_a[-1] + 1)
+            i, j, _ = product(Rows(bytes_of_a, n[:-1]), Rows(n, np.repeat(np.arange(b_end - b), size_b[b:b_end])))
+            rows.append(i + a)
+            links.append(self.pairs.number(ids_a[a:a_end][i], ids_b[b:b_end][j]))
+        rows, links = np.concatenate(rows), np.concatenate(links)
+
+        group_a, group_b = np.searchsorted(groups, end_a), np.searchsorted(groups, end_b)
+        in_group = Rows(np.arange(len(ids_a) + 1), group_a)
+        shared = np.r_[0, np.cumsum(product_entries(in_group, Rows(np.r_[0, last_b], np.arange(len(ids_b)))))]
+        # In writing, the tokens of A in a group come before those of B.
+        said = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
+        said[np.arange(len(ids_a)) + np.r_[0, last_b][group_a]] = ids_a + self.pairs.size_a * np.isin(end_a, groups)
+        said[np.arange(len(ids_b)) + last_a[group_b]] = (
+            2 * self.pairs.size_a + ids_b + self.pairs.size_b * np.isin(end_b, groups))
+
+        at_a, at_b, at_group = (np.searchsorted(e, ends, side="right") for e in (end_a, end_b, groups))
+        at_link, said = np.searchsorted(rows, at_a), said.tolist()
+        counts = zip(*(np.diff(x).tolist() for x in (at_a, at_b, at_group, shared[at_a])), strict=True)
+        return [Aligned(*n, b"".join(map(self.said.__getitem__, said[first:end]))[:-1], links[link:link_end].tobytes())
+                for n, (first, end), (link, link_end) in zip(
+                    counts, pairwise((at_a + at_b).tolist()), pairwise(at_link.tolist()), strict=True)]
 
 
 @lru_cache(maxsize=1)
 def _aligner(a: str, b: bytes) -> Aligner:
-    """One aligner per worker, so that pieces stay known from task to task."""
+    """One aligner per worker, kept from task to task."""
     return Aligner(a, b)
 
 
@@ -203,11 +218,10 @@ def aligned_texts(docs: DataFrame, a: str, b: bytes) -> DataFrame:
             ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // _TOGETHER
             for first, end in pairwise([0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(batch)]):
                 counts, digests, links = [], [], []
-                for pieces in aligner.align(texts[first:end].to_pylist()):
-                    columns = list(zip(*pieces, strict=True)) or [()] * 6
-                    counts.append([sum(column) for column in columns[:4]])
-                    digests.append(hashlib.sha256(b";".join(columns[4])).hexdigest() if pieces else "")
-                    links.append(b"".join(columns[5]))
+                for *n, groups, linked in aligner.align(texts[first:end].to_pylist()):
+                    counts.append(n)
+                    digests.append(hashlib.sha256(groups).hexdigest() if groups else "")
+                    links.append(linked)
                 part = batch.slice(first, end - first)
                 counts = np.array(counts, dtype=np.int64).reshape(-1, 4)
                 yield pa.record_batch({
