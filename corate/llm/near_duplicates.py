@@ -15,8 +15,12 @@ smallest id stays.  The work is spread like this:
    regions of any size.
 3. Pairs whose signatures agree well enough are confirmed on their full sets.
 4. Links are merged into classes.  Regions whose members are then still in
-   different classes are compared once more, only across classes, so the
-   comparison can reach ``FAR_REACH`` rows and confirm every likely pair close by.
+   different classes are compared once more, only across classes, and every
+   likely pair close by is confirmed.
+5. In a crowded region most pairs agree because all of its texts share some
+   passage, which tells nothing about a pair.  Its texts get more trees, one for
+   each of ``HASHES`` further hashes, that look only at minima which few of them
+   have.  Texts that are more alike than the rest have such minima in common.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from pyspark.sql import functions as F
 
 from corate.llm import bitmap, words
 from corate.operators.components import connected_components
+from corate.operators.joins import join_spread
 from corate.session import materialized
 
 SHINGLE_WORDS = 4
@@ -41,7 +46,11 @@ MIN_DEPTH = 4
 #: Rows compared before and after each one in a tree's order.
 REACH = 32
 #: The same for members of different classes, once links are merged.
-FAR_REACH = 1024
+FAR_REACH = 128
+#: Rows of different classes from which on a region is crowded.
+CROWDED = 4 * REACH
+#: A minimum is telling if at most one in this many texts of a crowded region has it.
+TELLING = 8
 #: Of those, how many of the most alike are confirmed at least.
 NEAREST = 2
 #: Share of equal hashes below the threshold at which a pair is still confirmed:
@@ -51,8 +60,14 @@ MARGIN = 0.14
 LIKELY_MARGIN = 0.07
 
 _rng = np.random.Generator(np.random.PCG64(7))
-_FLIP = _rng.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
-_SCALE = _rng.integers(0, 1 << 31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _functions() -> tuple[np.ndarray, np.ndarray]:
+    return (_rng.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32),
+            _rng.integers(0, 1 << 31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1))
+
+
+_FOREST, _MORE = _functions(), _functions()
 
 
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -61,12 +76,13 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(words.grams(tokens, min(size, max(len(tokens), 1))))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray] = _FOREST) -> np.ndarray:
     """The minimum of the set under each of ``HASHES`` hash functions."""
+    flip, scale = functions
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(HASHES, 0xFFFFFFFF, dtype=np.uint32)
     for at in range(0, len(low), 2048):
-        np.minimum(least, ((low[at:at + 2048] ^ _FLIP) * _SCALE).min(axis=1), out=least)
+        np.minimum(least, ((low[at:at + 2048] ^ flip) * scale).min(axis=1), out=least)
     return least
 
 
@@ -103,15 +119,46 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, size: int = SHINGLE_
 
 
 def _forest_rows(reps: DataFrame) -> DataFrame:
-    """(region, signature, rep, label) per representative and tree, for regions with different labels."""
+    """(region, signature, rep, label, size) per representative and tree, for regions with different labels.
+
+    ``size`` is the number of rows of the region.
+    """
     rows = reps.select("rep", "label", F.posexplode("regions").alias("tree", "region"))
-    shared = (rows.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-              .where("low < high").select("region"))
+    shared = (rows.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                         F.count(F.lit(1)).alias("size"))
+              .where("low < high").select("region", "size"))
     skip = F.expr(f"tree * {TREE_HASHES}")
     turned: Column = F.concat(F.expr(f"substring(signature, tree * {TREE_HASHES} + 1)"),
                               F.substring(F.col("signature"), F.lit(1), skip))
     return (rows.join(shared, "region").join(reps.select("rep", "signature"), "rep")
-            .select("region", turned.alias("signature"), "rep", "label"))
+            .select("region", turned.alias("signature"), "rep", "label", "size"))
+
+
+def _telling_rows(forest: DataFrame, reps: DataFrame, docs: DataFrame, size: int) -> DataFrame | None:
+    """(region, signature, rep, label, size) for texts of crowded regions, by minima that few of them share."""
+    members = materialized(forest.where(F.col("size") > CROWDED).groupBy("rep", "label")
+                           .agg(F.max("size").alias("crowd")), "near-duplicate-crowds")
+    if members.isEmpty():
+        return None
+    wanted = bitmap.bitmap(members, "rep")
+
+    def minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.arange(HASHES, dtype=np.int64) << 32
+        for batch in batches:
+            batch = batch.filter(pa.array(bitmap.contains(wanted, batch.column(0).to_numpy())))
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
+                least = [signature(shingle_set(text.as_py(), size), _MORE) | place for text in part.column(1)]
+                yield pa.record_batch({"rep": pa.array(np.repeat(part.column(0).to_numpy(), HASHES)),
+                                       "region": pa.array(np.concatenate(least))})
+
+    rows = materialized(docs.select(F.col("id").alias("rep"), "text").mapInArrow(minima, "rep bigint, region bigint")
+                        .join(members, "rep"), "near-duplicate-minima")
+    regions = rows.groupBy("region").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.lit(1)).alias("size"),
+        ((F.min("label") < F.max("label")) & (TELLING * F.count(F.lit(1)) <= F.max("crowd"))).alias("telling"))
+    return (join_spread(rows, regions, ["region"], rows.count()).where("telling").join(reps.select("rep", "signature"), "rep")
+            .select("region", "signature", "rep", "label", "size"))
 
 
 def _in_order(rows: DataFrame) -> DataFrame:
@@ -142,19 +189,19 @@ def _neighbours(rows: DataFrame, least_alike: float, likely: float, reach: int)
     """(a, b) near each other in a tree's order, alike by signature and of different labels.
 
     Of each row's pairs these are the ``NEAREST``, and all within ``REACH`` rows that are at least
-    ``likely`` alike.
+    ``likely`` alike if the region is not crowded.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
         for batch in batches:
             region = batch.column(0).to_numpy()
-            rep, label = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            rep, label, crowd = (batch.column(i).to_numpy() for i in (2, 3, 4))
             sig = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
             old = 0
             if tail is not None:
                 old = len(tail[0])
-                region, rep, label, sig = (
-                    np.concatenate(x) for x in zip(tail, (region, rep, label, sig), strict=True))
+                region, rep, label, crowd, sig = (
+                    np.concatenate(x) for x in zip(tail, (region, rep, label, crowd, sig), strict=True))
             left, right = [], []
             for gap in range(1, min(reach, len(region) - 1) + 1):
                 i = np.flatnonzero(region[gap:] == region[:-gap])
@@ -168,16 +215,16 @@ def _neighbours(rows: DataFrame, least_alike: float, likely: float, reach: int)
                 alike = _alike(sig, i, j)
                 good = alike >= least_alike
                 i, j, alike = i[good], j[good], alike[good]
-                near = ((alike >= likely) & (j - i <= REACH)) | (_rank(i, alike) < NEAREST) | (_rank(j, alike) < NEAREST)
+                sure = (alike >= likely) & (j - i <= REACH) & (crowd[i] <= CROWDED)
+                near = sure | (_rank(i, alike) < NEAREST) | (_rank(j, alike) < NEAREST)
                 yield pa.record_batch({"a": pa.array(np.minimum(rep[i], rep[j])[near]),
                                        "b": pa.array(np.maximum(rep[i], rep[j])[near])})
-            tail = region[-reach:], rep[-reach:], label[-reach:], sig[-reach:]
+            tail = region[-reach:], rep[-reach:], label[-reach:], crowd[-reach:], sig[-reach:]
 
-    return _in_order(rows).mapInArrow(run, "a bigint, b bigint").distinct()
+    return _in_order(rows).mapInArrow(run, "a bigint, b bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str,
-               size: int, min_percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     wanted = bitmap.bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
@@ -186,9 +233,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str,
             yield batch.filter(pa.array(bitmap.contains(wanted, batch.column(0).to_numpy())))
 
     texts = materialized(
-        docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-        .where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(involved, "id bigint, text string")
-        .groupBy("id").agg(F.min("text").alias("text")), "near-duplicate-texts")
+        docs.mapInArrow(involved, "id bigint, text string").groupBy("id").agg(F.min("text").alias("text")),
+        "near-duplicate-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,16 +269,23 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .agg(F.min(F.struct("doc_id", "signature", "regions")).alias("r"))
         .select("set_a", "set_b", F.col("r.doc_id").alias("rep"), "r.signature", "r.regions"), "near-duplicate-sets")
 
-    def links(rows: DataFrame, likely: float, reach: int) -> DataFrame:
-        pairs = materialized(_neighbours(rows, min_percent / 100 - MARGIN, likely, reach), "near-duplicate-pairs")
-        return _confirmed(pairs, docs, id_col, text_col, size, min_percent)
+    texts = (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+             .where("id IS NOT NULL AND text IS NOT NULL"))
+    least, likely = min_percent / 100 - MARGIN, min_percent / 100 - LIKELY_MARGIN
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _confirmed(materialized(pairs.distinct(), "near-duplicate-pairs"), texts, size, min_percent)
 
-    near = links(_forest_rows(reps.withColumn("label", F.col("rep"))), np.inf, REACH)
+    near = links(_neighbours(_forest_rows(reps.withColumn("label", F.col("rep"))), least, np.inf, REACH))
     classes = connected_components(near, "a", "b").select(F.col("vertex").alias("rep"), "component")
     label = F.coalesce("component", "rep").alias("label")
-    apart = _forest_rows(reps.join(classes, "rep", "left").select("rep", "signature", "regions", label))
-    far = links(apart, min_percent / 100 - LIKELY_MARGIN, FAR_REACH)
-    classes = connected_components(classes.toDF("a", "b").union(far), "a", "b")
+    apart = materialized(_forest_rows(reps.join(classes, "rep", "left").select("rep", "signature", "regions", label)),
+                         "near-duplicate-regions")
+    pairs = _neighbours(apart, likely, likely, FAR_REACH)
+    telling = _telling_rows(apart, reps, texts, size)
+    if telling is not None:
+        pairs = pairs.union(_neighbours(telling, least, likely, REACH))
+    classes = connected_components(classes.toDF("a", "b").union(links(pairs)), "a", "b")
     labelled = (signed.join(reps.select("set_a", "set_b", "rep"), ["set_a", "set_b"], "left")
                 .join(classes.select(F.col("vertex").alias("rep"), "component"), "rep", "left"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "rep", "doc_id"))
