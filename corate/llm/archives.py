@@ -5,14 +5,17 @@ Writing: the page with the smallest id among those with equal payloads becomes a
 lines of a text file that end in CRLF, so Spark's own writer lays them out and
 commits them on any file system.
 
-Archives are compressed and hold a bounded number of records each.
+Archives are compressed unless asked otherwise and hold a bounded number of
+records each.
 
 Reading: the magic line ``WARC/1.0`` splits the files into pieces; uncompressed
-archives are also read by several tasks at once.  A payload may contain the magic too.  Each candidate
-record therefore states where its successor must begin, and pointer jumping from
-the start of each file keeps only what is reachable: in every round the reached
-records pass the mark on and all pointers double their length, which takes as
-many rounds as the number of records has binary digits.
+archives are also read by several tasks at once.  A payload may contain the magic
+too, followed by any headers.  Each candidate record therefore states where its
+successor must begin, and pointer jumping from the start of each file keeps only
+what is reachable: in every round the reached records pass the mark on and all
+pointers double their length, which takes as many rounds as the number of records
+has binary digits.  A pointer counts only if it leads further on in the same
+file, so no payload can make a chain turn back or run on for ever.
 """
 
 from __future__ import annotations
@@ -50,12 +53,13 @@ def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYTES,
-                   records_per_file: int = RECORDS_PER_FILE) -> None:
+                   records_per_file: int = RECORDS_PER_FILE, compression: str = "gzip") -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to WARC files in the new folder ``path``.
 
     A null html is an empty payload and a null url leaves its field out; control
     characters and blanks in a url are percent-encoded.  Repeated rows give
-    repeated responses.
+    repeated responses; other columns are ignored, and an empty table gives
+    archives without records.
     """
     rows = with_revisits(pages, min_bytes)
     revisit = F.col("refers_to").isNotNull()
@@ -77,7 +81,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYT
         field("Content-Type", F.lit("application/http; msgtype=response")),
         field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n"))
     (rows.select(record.alias("value")).write.option("lineSep", "\r\n")
-     .option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(path))
+     .option("maxRecordsPerFile", records_per_file).option("compression", compression).text(path))
 
 
 def _field(head: str, name: str) -> Column:
@@ -99,10 +103,15 @@ def _chunks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _block(text: str) -> Column:
+    """What the headers in ``head`` announce: ``size`` bytes of the text after them, or as many as there are."""
+    return F.expr(f"CASE WHEN size >= 0 THEN substring(cast({text} AS binary), octet_length(head) + 5, "
+                  f"cast(least(size, octet_length({text})) AS int)) END")
+
+
 def _with_payload(rows: DataFrame, text: str) -> DataFrame:
     """Adds payload, payload_bytes and payload_digest; a revisit has only what its headers state."""
-    rows = rows.withColumn("block_", F.expr(
-        f"substring(cast({text} AS binary), octet_length(head) + 5, cast(size AS int))"))
+    rows = rows.withColumn("block_", _block(text))
     rows = rows.withColumn("http", F.substring_index(F.col("block_").cast("string"), "\r\n\r\n", 1))
     revisit = _field("head", "WARC-Type") == "revisit"
     rows = rows.withColumn("payload", F.when(~revisit, F.expr("substring(block_, octet_length(http) + 5)")))
@@ -117,15 +126,20 @@ def _candidates(chunks: DataFrame) -> DataFrame:
     """(file, block, i, at, next): each magic's byte offset and where its successor must begin.
 
     Offsets add up from the lengths of the chunks, first within a split, then over the splits of a file.
+    ``next`` is null where the headers state no length or one that the file can't hold.
     """
     chunks = chunks.select("file", "block", "i", "size", F.octet_length("head").alias("head"),
                            (F.octet_length("chunk") + len(MAGIC)).cast("bigint").alias("long"))
     before = Window.partitionBy("file", "block").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = chunks.groupBy("file", "block").agg(F.sum("long").alias("all")).withColumn("base", F.coalesce(F.sum("all").over(
-        Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    of_file = Window.partitionBy("file")
+    blocks = chunks.groupBy("file", "block").agg(F.sum("long").alias("all")).withColumns({
+        "base": F.coalesce(F.sum("all").over(of_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "file_bytes": F.sum("all").over(of_file)})
     at = F.col("base") + F.coalesce(F.sum("long").over(before), F.lit(0)) - len(MAGIC)
     return (chunks.join(blocks.drop("all"), ["file", "block"]).withColumn("at", at).where("at >= 0")
-            .select("file", "block", "i", "at", (F.col("at") + len(MAGIC) + F.col("head") + 4 + F.col("size") + 4).alias("next")))
+            .select("file", "block", "i", "at", F.when(
+                F.col("size").between(0, F.col("file_bytes")),
+                F.col("at") + len(MAGIC) + F.col("head") + 4 + F.col("size") + 4).alias("next")))
 
 
 def _reachable(links: DataFrame) -> DataFrame:
@@ -173,7 +187,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def _with_text(rows: DataFrame) -> DataFrame:
     """The result's columns; the payload is cut out of the text again only where it is asked for."""
     revisit = _field("head", "WARC-Type") == "revisit"
-    cut = F.expr("substring(cast(text AS binary), octet_length(head) + 5, cast(size AS int))")
+    cut = _block("text")
     http = F.octet_length(F.substring_index(cut.cast("string"), "\r\n\r\n", 1))
     return rows.select(
         _field("head", "WARC-Record-ID").alias("record_id"), _field("head", "WARC-Type").alias("record_type"),

@@ -89,7 +89,8 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = batch.to_pydict()
         keep, first, last = [], [], []
         for at, length, mine, item in zip(rows["at"], rows["length"], rows["own"], rows["item"], strict=True):
-            a, b = ([x[side].split() for side in ("left", "right")] for x in (mine, item))
+            # Words may hold or be blanks beyond ASCII, so only the plain blank parts them.
+            a, b = ([x[side].split(" ") if x[side] else [] for side in ("left", "right")] for x in (mine, item))
             back = next((i for i, (x, y) in enumerate(zip(a[0][::-1], b[0][::-1], strict=False)) if x != y),
                         min(len(a[0]), len(b[0])))
             ahead = next((i for i, (x, y) in enumerate(zip(a[1], b[1], strict=False)) if x != y),

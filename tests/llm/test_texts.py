@@ -50,8 +50,12 @@ def test_near_duplicates_match_all_pairs(spark):
 
 
 def test_contamination_matches_every_window(spark):
-    items = [(1, BASE[:80]), (2, "Short item here"), (3, None), (4, "--"), (5, BASE[40:150]), (5, BASE[40:150])]
-    texts = [None, "", BASE, "a short, ITEM here b", "x " + BASE[30:100] + " y", BASE[:30], "short item", "w3 " * 40]
+    # No-break and ideographic blanks are part of words here, or words of their own.
+    wide = [f"a\u00a0b{i} \u3000" for i in range(9)]
+    items = [(1, BASE[:80]), (2, "Short item here"), (3, None), (4, "--"), (5, BASE[40:150]), (5, BASE[40:150]),
+             (6, " ".join(wide)), (7, "\u00a0 \u3000")]
+    texts = [None, "", BASE, "a short, ITEM here b", "x " + BASE[30:100] + " y", BASE[:30], "short item", "w3 " * 40,
+             " ".join(wide), " ".join(wide[:6]) + " x", " ".join(wide[:6]).replace("\u00a0", " "), f"z {BASE} " * 300, BASE]
     found = contamination.with_verdict(contamination.contamination(
         docs(spark, texts), spark.createDataFrame(items, "item_id bigint, text string")))
     for r in found.collect():

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
+
 import numpy as np
+import pytest
 
 from corate.llm import archives, nearest
 from corate.session import fresh_work_dir
@@ -33,3 +37,32 @@ def test_archives_round_trip(spark):
     assert {i: bytes(r.payload).decode() for i, r in rows.items() if r.payload is not None} == {
         i: h or "" for i, h in pages.items() if i not in (4, 5)}
     assert all(r.payload_bytes == len((pages[i] or "").encode()) for i, r in rows.items())
+
+
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_no_payload_misleads_the_reader(spark, compression):
+    """The pages hold made-up record headers that point back, beyond the file or beyond any number."""
+    magic = "WARC/1.0\r\n"
+    sizes = (-37, -1, 0, 5, 3_000_000_000, 9_223_372_036_854_775_807, 99_999_999_999_999_999_999)
+    pages = [f"{before}{magic}Content-Length: {n}\r\n\r\n{after}" for n in sizes for before in ("", "x") for after in ("", "é" * 40)]
+    pages += [magic * 50, f"{magic}Content-Length: 7", None, "", "same", "same"]
+    table = spark.createDataFrame([(i, None, h, "x") for i, h in enumerate(pages)],
+                                  "page_id bigint, url string, html string, payload string")
+    path = fresh_work_dir(spark, "test-archives")
+    archives.write_archives(table.coalesce(1), path, compression=compression)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        rows = archives.read_archives(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    digests = [base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode() for h in pages]
+    assert sorted((int(r.record_id[10:-1]), r.payload_bytes, r.payload_digest) for r in rows) == [
+        (i, len((h or "").encode()), digests[i]) for i, h in enumerate(pages)]
+    assert all(bytes(r.payload).decode() == (pages[int(r.record_id[10:-1])] or "") for r in rows if r.payload is not None)
+
+
+def test_archives_of_an_empty_table(spark):
+    path = fresh_work_dir(spark, "test-archives")
+    archives.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path)
+    assert archives.read_archives(spark, path).count() == 0
