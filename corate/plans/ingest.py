@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from corate.session import fresh_work_dir
 from corate.sources import catalog_lines, rating_lines, stages, tables
@@ -43,23 +46,36 @@ def catalog_repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_lines.repeated_ids(tables.movie_lines(spark, folder))
 
 
-def ingest_ratings(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+class IngestedRatings(NamedTuple):
+    """The typed table, the quarantine, and how many lines came in, were accepted and were rejected."""
+
+    ratings: DataFrame
+    quarantine: DataFrame
+    lines: int
+    accepted: int
+    rejected: int
+
+
+def ingest_ratings(lines: DataFrame, root: str) -> IngestedRatings:
     """Store accepted lines as a typed table and rejected ones in a quarantine.
 
-    Both outputs come from one parse; together they hold every input line
-    once.  Returns (typed, quarantine) read back from storage.
+    Lines are parsed once and written once, to one folder per outcome, and are
+    counted on the way.  Together both tables, read back from storage, hold every
+    input line once.
     """
-    accepted, rejected = rating_lines.accepted_and_rejected(lines)
-    spark = lines.sparkSession
-    stages.write_stage(accepted, f"{root}/ratings")
-    stages.write_stage(rejected, f"{root}/quarantine")
-    return stages.read_stage(spark, f"{root}/ratings"), stages.read_stage(spark, f"{root}/quarantine")
+    spark, seen, written = lines.sparkSession, Observation("lines"), Observation("outcomes")
+    parsed = rating_lines.with_outcome(lines.observe(seen, F.count(F.lit(1)).alias("lines"))).observe(
+        written, F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+    stages.write_stage(parsed, root, ["accepted"])
+    stored = spark.read.schema(parsed.schema).parquet(root)
+    return IngestedRatings(
+        stored.where("accepted").select("file_name", "line_no", "user_id", "movie_id", "rating", "rated_at"),
+        stored.where("NOT accepted").select("file_name", "line_no", "line", "reason"), **seen.get, **written.get)
 
 
 def ratings_ingest_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The typed ratings table of both layouts; rejected lines go to a quarantine."""
-    typed, _ = ingest_ratings(tables.rating_lines(spark, folder), fresh_work_dir(spark, "ingest"))
-    return typed
+    return ingest_ratings(tables.rating_lines(spark, folder), fresh_work_dir(spark, "ingest")).ratings
 
 
 def catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corate.plans.similarity import SIMILAR_MOVIES_SQL, movie_similarities, similar_movies
 from corate.session import fresh_work_dir
-from corate.sources import neighbor_text, stages
+from corate.sources import neighbor_text, published, stages
 
 
-def stage_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Store the similarity table at ``path`` and return it as read back from storage.
+def stage_round_trip(spark: SparkSession, folder: str, path: str | None = None,
+                     table: str = "stored_similarities") -> DataFrame:
+    """Store the similarity table below ``path`` as ``table`` and return it as read back from storage.
 
-    The table at a location is its newest committed attempt, so storing
-    again at the same location replaces the table as a whole.
+    Storing again under the same name replaces the table as a whole for all readers.
     """
-    path = path or fresh_work_dir(spark, "similarities")
-    stages.write_attempt(movie_similarities(spark, folder), path)
-    return stages.read_attempt(spark, path)
+    return published.replace_table(movie_similarities(spark, folder), table, path or fresh_work_dir(spark, "similarities"))
 
 
 def write_neighbors_text(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

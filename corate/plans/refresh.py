@@ -22,7 +22,7 @@ from corate.operators import histories as hist
 from corate.operators import pairs, similarity
 from corate.plans.similarity import MOVIE_SIMILARITIES_SQL, SIMILARITY_COLUMNS, item_similarities
 from corate.session import fresh_work_dir
-from corate.sources import stages, tables
+from corate.sources import published, stages, tables
 
 UTC = dt.timezone.utc
 SNAPSHOT_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -185,37 +185,17 @@ def incremental_similarity_refresh(spark: SparkSession, folder: str,
     return incremental_refresh(spark, root, r.where(~before), f"from-{cutoff:%Y%m%dT%H%M%S}")
 
 
-def daily_refresh(ratings: DataFrame, run_date: dt.date, path: str) -> DataFrame:
+def daily_refresh(ratings: DataFrame, run_date: dt.date, path: str, table: str = "daily_similarities") -> DataFrame:
     """Recompute the similarity table from rows arrived before the end of ``run_date``.
 
-    Rows are stored under ``path/run_date=<date>`` as a new attempt; a rerun
-    for the same date supersedes that date's rows and touches no other date.
+    The rows become the partition ``run_date`` of ``table``, stored below ``path``;
+    a rerun for the same date replaces that date's rows and touches no other date.
     Returns the rows of ``run_date``.
     """
-    spark = ratings.sparkSession
     end = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(), tzinfo=UTC)
-    sims = item_similarities(ratings.where(F.col("arrived_at") < F.lit(end)))
-    stages.write_attempt(sims, f"{path}/run_date={run_date.isoformat()}")
-    return read_daily(spark, path).where(F.col("run_date") == F.lit(run_date))
-
-
-def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    """All run dates' current rows: (run_date, movie_a, movie_b, score, co_count)."""
-    parts = []
-    for name, full in stages.child_folders(spark, path):
-        if name.startswith("run_date="):
-            attempt = stages.latest_attempt(spark, full)
-            if attempt is not None:
-                day = dt.date.fromisoformat(name.split("=", 1)[1])
-                parts.append(spark.read.parquet(attempt).select(
-                    F.lit(day).alias("run_date"), *SIMILARITY_COLUMNS))
-    if not parts:
-        return spark.createDataFrame(
-            [], "run_date date, movie_a bigint, movie_b bigint, score double, co_count bigint")
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+    sims = item_similarities(ratings.where(F.col("arrived_at") < F.lit(end))).select(*SIMILARITY_COLUMNS)
+    return (published.replace_partition(sims, table, path, "run_date", run_date)
+            .where(F.col("run_date") == F.lit(run_date)).select("run_date", *SIMILARITY_COLUMNS))
 
 
 def daily_similarity_refresh(spark: SparkSession, folder: str, run_date: dt.date | None = None,

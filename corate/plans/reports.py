@@ -20,7 +20,7 @@ from corate.plans.similarity import (
     COSINE_SCORES_SQL, MOVIE_SIMILARITIES_SQL, NEIGHBOR_COLUMNS, SIMILAR_MOVIES_SQL,
     SIMILARITY_COLUMNS, TITLED_SIMILARITIES_SQL, item_similarities, similar_movies)
 from corate.session import fresh_work_dir
-from corate.sources import catalog_lines, stages, tables
+from corate.sources import catalog_lines, published, stages, tables
 
 UTC = dt.timezone.utc
 LATE_AFTER_SECONDS = 86400
@@ -320,31 +320,24 @@ def catalog_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 UPSERT_CUTOFF = dt.datetime(2023, 1, 1, tzinfo=UTC)
 
 
-def upsert_ratings(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the current-ratings table stored at ``path``.
+def upsert_ratings(batch: DataFrame, table: str, path: str) -> DataFrame:
+    """Merge ``batch`` into the current ratings stored as ``table``.
 
-    The table at ``path`` is its newest committed attempt: the merge reads it
-    and commits a new attempt, which then is the table.  Nothing is deleted,
-    and a failed merge leaves the previous table current.
+    The merged rows are stored below ``path`` and then take the place of the old
+    ones; a failed merge leaves the table as it was.  The same batch can be merged
+    again without changing a row.
     """
-    merged = cleaning.merge_latest(stages.read_attempt(spark, path), batch)
-    stages.write_attempt(merged, path)
-    return stages.read_attempt(spark, path)
+    return published.replace_table(cleaning.merge_latest(batch.sparkSession.table(table), batch), table, path)
 
 
 def upsert_ratings_batch(spark: SparkSession, folder: str, cutoff: dt.datetime = UPSERT_CUTOFF,
-                         path: str | None = None) -> DataFrame:
-    """Store current ratings of rows arrived before ``cutoff``, then upsert the rest.
-
-    The batch is applied twice; the second pass leaves the table unchanged.
-    """
+                         path: str | None = None, table: str = "current_ratings") -> DataFrame:
+    """Store the current ratings of rows arrived before ``cutoff``, then merge the rest into them."""
     r = tables.ratings(spark, folder)
     path = path or fresh_work_dir(spark, "current-ratings")
     before = F.col("arrived_at") < F.lit(cutoff)
-    stages.write_attempt(cleaning.latest_ratings(r.where(before)), path)
-    batch = r.where(~before)
-    upsert_ratings(spark, path, batch)
-    return upsert_ratings(spark, path, batch)
+    published.replace_table(cleaning.latest_ratings(r.where(before)), table, path)
+    return upsert_ratings(r.where(~before), table, path)
 
 
 # Reference SQL (DuckDB dialect).

@@ -91,6 +91,14 @@ def read_ratings(lines: DataFrame, layout: str = COLON_LAYOUT, on_bad_id: str =
     return parsed.where(keep).select("user_id", "movie_id", "rating")
 
 
+def with_outcome(lines: DataFrame) -> DataFrame:
+    """Every line once: its typed fields if ``accepted``, else the line itself and the reason."""
+    parsed = classify(lines).withColumn("accepted", F.col("verdict") == KEPT)
+    typed = [F.when(F.col("accepted"), F.col(c)).alias(c) for c in ("user_id", "movie_id", "rating", "rated_at")]
+    raw = [F.when(~F.col("accepted"), F.col(c)).alias(name) for c, name in (("line", "line"), ("verdict", "reason"))]
+    return parsed.select("file_name", "line_no", *typed, *raw, "accepted")
+
+
 def accepted_and_rejected(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split all lines into accepted typed rows and rejected lines with a reason."""
     parsed = classify(lines)

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from corate.functions.calendar import utc_date
 from corate.operators import ranking, titles
 from corate.operators.lateness import DAY_MICROS, prefix_max_before
 from corate.plans.refresh import merge_histories, refresh_pair_stats, similarities_from_stats
 from corate.plans.similarity import NEIGHBOR_COLUMNS
-from corate.sources import catalog_lines, rating_lines, stages
+from corate.sources import catalog_lines, published, rating_lines, stages
 from corate.streaming.state import VersionedTable, read_batches, run_available
 
 TYPED_RATINGS = ("file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, "
@@ -30,26 +31,29 @@ def _checkpoint(root: str, name: str) -> str:
 
 # Raw rating lines -> typed table and quarantine.
 
-def start_rating_line_ingest(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Parse streamed raw rating lines into ``root/ratings`` and ``root/quarantine``.
+def start_rating_line_ingest(lines: DataFrame, root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Parse streamed raw rating lines into the tables ``<name>_ratings`` and ``<name>_quarantine``.
 
-    Each micro-batch is stored in folders named by its batch id; a batch
-    replayed after a restart adds a new attempt there and readers take one
-    committed attempt per batch, so every line lands once.  Returns (typed,
-    quarantine).
+    Each micro-batch is a partition of both tables, stored below ``root``.  A batch
+    replayed after a restart takes the place of its first copy, so whoever reads the
+    tables by name finds every line once.  Returns (typed, quarantine).
     """
     spark = lines.sparkSession
+    stored = {"ratings": TYPED_RATINGS, "quarantine": QUARANTINE}
+
+    def tables() -> list[DataFrame]:
+        return [published.restore_partitions(
+            spark, f"{name}_{part}", f"{root}/{part}", StructType.fromDDL(f"{schema}, batch bigint")).drop("batch")
+            for part, schema in stored.items()]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = rating_lines.accepted_and_rejected(batch)
-        stages.write_attempt(accepted, f"{root}/ratings/batch={batch_id}")
-        stages.write_attempt(rejected, f"{root}/quarantine/batch={batch_id}")
+        for part, rows in zip(stored, rating_lines.accepted_and_rejected(batch), strict=True):
+            published.replace_partition(rows, f"{name}_{part}", f"{root}/{part}", "batch", batch_id)
 
+    tables()
     run_available(lines.writeStream.foreachBatch(write_batch)
                   .option("checkpointLocation", _checkpoint(root, "ingest")))
-    typed = read_batches(spark, f"{root}/ratings", TYPED_RATINGS)
-    quarantine = read_batches(spark, f"{root}/quarantine", QUARANTINE)
-    return typed, quarantine
+    return tuple(tables())
 
 
 # Replayed events.

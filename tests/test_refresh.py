@@ -58,11 +58,11 @@ def test_daily_rerun_touches_only_its_partition(spark):
     path = tempfile.mkdtemp(prefix="corate-daily-") + "/t"
     r = tables.ratings(spark, folder)
     d1, d2 = dt.date(2024, 6, 30), dt.date(2026, 6, 30)
-    first = refresh.daily_refresh(r, d1, path).collect()
-    once = refresh.daily_refresh(r, d2, path).collect()
-    again = refresh.daily_refresh(r, d2, path).collect()
+    first = refresh.daily_refresh(r, d1, path, "daily_test").collect()
+    once = refresh.daily_refresh(r, d2, path, "daily_test").collect()
+    again = refresh.daily_refresh(r, d2, path, "daily_test").collect()
     assert_same_rows(spark.createDataFrame(again), once)
-    stored = refresh.read_daily(spark, path)
+    stored = spark.table("daily_test")
     assert_same_rows(stored.where(F.col("run_date") == d1).select(*first[0].__fields__), first)
     assert {r.run_date for r in stored.select("run_date").distinct().collect()} == {d1, d2}
     assert stored.count() == len(first) + len(once)
@@ -72,5 +72,9 @@ def test_upsert_is_idempotent_and_matches_latest(spark):
     folder = sf_dir("odd")
     for cutoff in (dt.datetime(2019, 3, 1, tzinfo=dt.timezone.utc),
                    dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)):
-        got = reports.upsert_ratings_batch(spark, folder, cutoff)
-        assert_same_rows(got, duck_rows(folder, reports.LATEST_RATING_PER_USER_MOVIE_SQL))
+        want = duck_rows(folder, reports.LATEST_RATING_PER_USER_MOVIE_SQL)
+        path = tempfile.mkdtemp(prefix="corate-upsert-")
+        assert_same_rows(reports.upsert_ratings_batch(spark, folder, cutoff, path, "upsert_test"), want)
+        late = tables.ratings(spark, folder).where(F.col("arrived_at") >= F.lit(cutoff))
+        assert_same_rows(reports.upsert_ratings(late, "upsert_test", path), want)
+        assert_same_rows(spark.table("upsert_test"), want)

@@ -10,6 +10,7 @@ import math
 import tempfile
 
 from corate.operators import histories, pairs
+from corate.sources import published, rating_lines
 from corate.streaming import jobs
 from corate.streaming.state import arrivals
 from tests.conftest import assert_same_rows
@@ -81,3 +82,27 @@ def test_dedup_keeps_events_that_arrive_out_of_order(spark):
         spark.createDataFrame(rows, jobs.EVENTS).coalesce(1).write.parquet(f"{work}/in/slice-{i}")
     stream = arrivals(spark, f"{work}/in/slice-*/*.parquet", spark.createDataFrame([], jobs.EVENTS).schema, 1)
     assert_same_rows(jobs.start_dedup(stream, f"{work}/out"), slices[2])
+
+
+def test_replayed_lines_are_in_the_table_once(spark):
+    """The lines are made up; the second batch is replayed as after a stop between its two tables."""
+    work = tempfile.mkdtemp(prefix="corate-stream-")
+    lines = [("a.dat", i, text) for i, text in enumerate(["1::2::3.5::100", "x::2::3", "1::3", "4::5::1::9", "", "6::7::2"])]
+    schema = "file_name string, line_no bigint, line string"
+    for n in range(3):
+        spark.createDataFrame(lines[2 * n:2 * n + 2], schema).coalesce(1).write.parquet(f"{work}/in/slice-{n}")
+    stream = arrivals(spark, f"{work}/in/slice-*/*.parquet", spark.createDataFrame([], schema).schema, 1)
+    jobs.start_rating_line_ingest(stream, f"{work}/out", "replayed")
+    again, _ = rating_lines.accepted_and_rejected(spark.createDataFrame(lines[2:4], schema))
+    published.replace_partition(again, "replayed_ratings", f"{work}/out/ratings", "batch", 1)
+
+    def found():
+        return (sorted(r.line_no for r in spark.table("replayed_ratings").collect()),
+                sorted(r.line_no for r in spark.sql("SELECT * FROM replayed_quarantine").collect()))
+
+    assert found() == ([0, 3, 5], [1, 2, 4])
+    # A catalog that has forgotten the tables learns about them from the stored files.
+    for name in ("replayed_ratings", "replayed_quarantine"):
+        spark.sql(f"DROP TABLE {name}")
+    jobs.start_rating_line_ingest(stream, f"{work}/out", "replayed")
+    assert found() == ([0, 3, 5], [1, 2, 4])
