@@ -83,9 +83,21 @@ def refresh_pair_stats(stats: DataFrame, stored_histories: DataFrame,
                        batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New pair sums and histories after adding ``batch`` rows.
 
+    Returns (merged pair stats, merged histories).
+    """
+    return merge_pair_sums(stats.unionByName(added_pair_sums(stored_histories, batch))), merge_histories(stored_histories, batch)
+
+
+def merge_pair_sums(sums: DataFrame) -> DataFrame:
+    """One row per pair out of several partial sums."""
+    return sums.groupBy("movie_a", "movie_b").agg(*(F.sum(c).alias(c) for c in SUM_COLUMNS))
+
+
+def added_pair_sums(stored_histories: DataFrame, batch: DataFrame) -> DataFrame:
+    """What ``batch`` adds to the pair sums.
+
     Only users present in the batch are paired again, and only pairs with at
     least one batch row are produced (the condition sits inside the join).
-    Returns (merged pair stats, merged histories).
     """
     new_rows = pairs.rated_rows(batch)
     batch_users = new_rows.select("user_id").distinct()
@@ -94,25 +106,23 @@ def refresh_pair_stats(stats: DataFrame, stored_histories: DataFrame,
               .unionByName(new_rows.withColumn("is_new", F.lit(True)))
               .groupBy("user_id", "movie_id", "rating", "is_new")
               .agg(F.count(F.lit(1)).alias("weight")))
-    delta = pairs.pair_sums(pairs.weighted_co_ratings(
+    return pairs.pair_sums(pairs.weighted_co_ratings(
         tagged, carry=("is_new",), condition=lambda a, b: a("is_new") | b("is_new")))
-    merged = (stats.alias("s").join(delta.alias("d"), ["movie_a", "movie_b"], "full_outer")
-              .select("movie_a", "movie_b",
-                      *[(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-                        .cast("bigint" if c == "co_count" else "double").alias(c)
-                        for c in SUM_COLUMNS]))
-    return merged, merge_histories(stored_histories, batch)
 
 
-def merge_histories(stored_histories: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored histories with every batch user's history rebuilt from old and new rows."""
+def changed_histories(stored_histories: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every batch user's history, rebuilt from old and new rows."""
     new_rows = pairs.rated_rows(batch)
     batch_users = new_rows.select("user_id").distinct()
     old_rows = hist.history_entries(stored_histories.join(batch_users, "user_id", "left_semi"))
-    rebuilt = hist.histories_from_weighted(
-        pairs.weighted_ratings(old_rows.unionByName(new_rows)))
+    return hist.histories_from_weighted(pairs.weighted_ratings(old_rows.unionByName(new_rows)))
+
+
+def merge_histories(stored_histories: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored histories with every batch user's history rebuilt from old and new rows."""
+    batch_users = pairs.rated_rows(batch).select("user_id").distinct()
     kept_users = stored_histories.join(batch_users, "user_id", "left_anti")
-    return kept_users.unionByName(rebuilt)
+    return kept_users.unionByName(changed_histories(stored_histories, batch))
 
 
 def similarities_from_stats(stats: DataFrame) -> DataFrame:

@@ -68,11 +68,11 @@ def latest_attempt(spark: SparkSession, path: str) -> str | None:
     return max(done)[1] if done else None
 
 
-def write_attempt(df: DataFrame, path: str) -> str:
+def write_attempt(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Store ``df`` as a new attempt under ``path`` and return the attempt's folder."""
     attempt = f"{path.rstrip('/')}/{ATTEMPT_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     df.sparkSession.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    df.write.mode("errorifexists").parquet(attempt)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt)
     return attempt
 
 

@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 from corate.functions.calendar import utc_date
 from corate.operators import ranking, titles
 from corate.operators.lateness import DAY_MICROS, prefix_max_before
-from corate.plans.refresh import merge_histories, refresh_pair_stats, similarities_from_stats
+from corate.plans.refresh import added_pair_sums, changed_histories, merge_pair_sums, similarities_from_stats
 from corate.plans.similarity import NEIGHBOR_COLUMNS
 from corate.sources import catalog_lines, published, rating_lines, stages
-from corate.streaming.state import VersionedTable, read_batches, run_available
+from corate.streaming.state import KeyedState, VersionedTable, read_batches, run_available
 
 TYPED_RATINGS = ("file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, "
                  "rated_at timestamp")
@@ -186,38 +186,40 @@ def start_daily_top(ratings: DataFrame, catalog: DataFrame, root: str, n: int =
 
 # Pair sums, histories and the published similar-title result.
 
-def _state_tables(root: str) -> tuple[VersionedTable, VersionedTable]:
-    return VersionedTable(f"{root}/pair_stats"), VersionedTable(f"{root}/histories")
+def _newest(histories: DataFrame) -> DataFrame:
+    """Each user's history from the last batch that changed it."""
+    latest = F.max_by(F.struct("history", "n_entries"), "batch").alias("h")
+    return histories.groupBy("user_id").agg(latest).select("user_id", "h.history", "h.n_entries")
+
+
+def _pair_state(root: str) -> KeyedState:
+    return KeyedState(f"{root}/pair_stats", EMPTY_STATS, ("movie_a", "movie_b"), merge_pair_sums)
+
+
+def _history_state(root: str) -> KeyedState:
+    return KeyedState(f"{root}/histories", EMPTY_HISTORIES, ("user_id",), _newest)
 
 
 def start_pair_maintenance(ratings: DataFrame, root: str, catalog: DataFrame | None = None,
                            keep_histories_only: bool = False) -> None:
     """Keep pair sums and per-user histories current as rating rows arrive.
 
-    A new row pairs with the user's stored rows and with the other new rows;
-    the sums are added to the stored ones.  With ``catalog`` the ranked
+    A new row pairs with the user's stored rows and with the other new rows.  A
+    batch stores only the sums that it adds and the histories that it changes, and
+    brings one bucket of the stored state up to date.  With ``catalog`` the ranked
     similar-title result is republished after every batch.
     """
     spark = ratings.sparkSession
-    stats_table, hist_table = _state_tables(root)
+    stats, histories = _pair_state(root), _history_state(root)
     result_table = VersionedTable(f"{root}/similar")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        prior = hist_table.latest_before(spark, batch_id)
-        stored = (spark.createDataFrame([], EMPTY_HISTORIES) if prior is None
-                  else hist_table.read(spark, prior))
-        if keep_histories_only:
-            hist_table.write(merge_histories(stored, batch).select("user_id", "history", "n_entries"),
-                             batch_id)
-            return
-        stats = (spark.createDataFrame([], EMPTY_STATS) if prior is None
-                 else stats_table.read(spark, prior))
-        new_stats, new_histories = refresh_pair_stats(stats, stored, batch)
-        stats_table.write(new_stats, batch_id)
-        hist_table.write(new_histories.select("user_id", "history", "n_entries"), batch_id)
+        stored = histories.read(spark, batch_id)
+        if not keep_histories_only:
+            stats.add(added_pair_sums(stored, batch), batch_id)
+        histories.add(changed_histories(stored, batch).select("user_id", "history", "n_entries"), batch_id)
         if catalog is not None:
-            sims = similarities_from_stats(stats_table.read(spark, batch_id))
-            titled = titles.attach_titles(sims, catalog)
+            titled = titles.attach_titles(similarities_from_stats(stats.read(spark)), catalog)
             ranked = ranking.filter_confident(ranking.top_neighbors(titled))
             result_table.write(ranked.select(*NEIGHBOR_COLUMNS), batch_id)
 
@@ -229,15 +231,13 @@ def start_pair_maintenance(ratings: DataFrame, root: str, catalog: DataFrame | N
 def start_pair_stats(ratings: DataFrame, root: str) -> DataFrame:
     """Maintained pair sums, read back after the stream."""
     start_pair_maintenance(ratings, root)
-    stats_table, _ = _state_tables(root)
-    return stats_table.read(ratings.sparkSession, stats_table.latest(ratings.sparkSession))
+    return _pair_state(root).read(ratings.sparkSession)
 
 
 def start_histories(ratings: DataFrame, root: str) -> DataFrame:
     """Maintained per-user histories, read back after the stream."""
     start_pair_maintenance(ratings, root, keep_histories_only=True)
-    _, hist_table = _state_tables(root)
-    return hist_table.read(ratings.sparkSession, hist_table.latest(ratings.sparkSession))
+    return _history_state(root).read(ratings.sparkSession)
 
 
 def start_similar_movies(ratings: DataFrame, catalog: DataFrame, root: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Stream sources, run helpers and batch-versioned state tables."""
+"""Stream sources, run helpers and state tables that follow the batches of a stream."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -70,6 +73,75 @@ class VersionedTable:
         stages.write_attempt(df, self.path(version))
 
 
+@dataclass(frozen=True)
+class KeyedState:
+    """A table by key that every batch changes a little, without being written anew.
+
+    Keys fall into ``buckets`` by hash.  A batch stores the rows that it adds, and
+    brings one bucket up to date: its last full copy and all that was added since
+    become a new full copy.  Buckets take turns, so a batch writes its own rows and
+    one part in ``buckets`` of the state, and reading takes one full copy of each
+    bucket and what the batches since then have added to it.
+
+    ``merge`` makes one row per key out of several (columns of ``schema`` and
+    ``batch``, the id of the batch that added the row).  Both folders of a batch are
+    write-once attempts.  A batch counts once its full copy is stored, so one that
+    stopped halfway can be run again.
+    """
+
+    root: str
+    schema: str
+    keys: tuple[str, ...]
+    merge: Callable[[DataFrame], DataFrame]
+    buckets: int = 16
+
+    @property
+    def _added(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/added")
+
+    @property
+    def _full(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/full")
+
+    def _rows(self, spark: SparkSession, versions: list[int], bucket: int | None = None) -> DataFrame:
+        """Full copies and later additions of one bucket or all, as the given batches left them."""
+        found = spark.createDataFrame([], f"{self.schema}, batch bigint")
+        parts, current = [found], set()
+        # From the newest batch back: what it added counts for buckets without a newer full copy.
+        for i in range(len(versions) - 1, -1, -1):
+            own, version = i % self.buckets, versions[i]
+            if bucket in (None, own) and own not in current:
+                parts.append(self._stored(spark, self._full, version).where(F.col("bucket") == own))
+            current.add(own)
+            if len(current) == self.buckets or bucket in current:
+                break
+            rest = ~F.col("bucket").isin(*current) if bucket is None else F.col("bucket") == bucket
+            parts.append(self._stored(spark, self._added, version).where(rest))
+        return reduce(DataFrame.unionByName, (p.select(*found.columns) for p in parts))
+
+    def _stored(self, spark: SparkSession, table: VersionedTable, version: int) -> DataFrame:
+        folder = stages.latest_attempt(spark, table.path(version))
+        return spark.read.schema(f"{self.schema}, batch bigint, bucket int").parquet(folder)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """One row per key after all complete batches, or after those with an id under ``before``."""
+        done = [v for v in self._full.versions(spark) if before is None or v < before]
+        return self.merge(self._rows(spark, done))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch; adding the same batch again replaces it."""
+        spark = rows.sparkSession
+        done = [v for v in self._full.versions(spark) if v < batch_id]
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        stages.write_attempt(rows.withColumns({"batch": F.lit(batch_id).cast("bigint"), "bucket": bucket})
+                             .repartition("bucket"), self._added.path(batch_id), ("bucket",))
+        own = len(done) % self.buckets
+        added = self._stored(spark, self._added, batch_id).where(F.col("bucket") == own).drop("bucket")
+        full = self.merge(self._rows(spark, done, own).unionByName(added))
+        stages.write_attempt(full.withColumns({"batch": F.lit(batch_id).cast("bigint"), "bucket": F.lit(own)}),
+                             self._full.path(batch_id), ("bucket",))
+
+
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """The union of the newest committed attempt of every ``batch=<id>`` folder,
     or of those with an id under ``before``."""

@@ -6,13 +6,18 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from corate.operators import histories, pairs
-from corate.sources import published, rating_lines
+from corate.sources import published, rating_lines, stages
 from corate.streaming import jobs
-from corate.streaming.state import arrivals
+from corate.streaming.state import KeyedState, arrivals
 from tests.conftest import assert_same_rows
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, arrived_at timestamp"
@@ -106,3 +111,26 @@ def test_replayed_lines_are_in_the_table_once(spark):
         spark.sql(f"DROP TABLE {name}")
     jobs.start_rating_line_ingest(stream, f"{work}/out", "replayed")
     assert found() == ([0, 3, 5], [1, 2, 4])
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_keyed_state_adds_up_and_rewrites_one_bucket(spark, buckets):
+    """Batches of made-up counts; the third is stopped between its two writes and then run again."""
+    root = tempfile.mkdtemp(prefix="corate-state-")
+    state = KeyedState(root, "k bigint, n bigint", ("k",), lambda d: d.groupBy("k").agg(F.sum("n").alias("n")), buckets)
+    want = {}
+    for batch in (0, 1, 2, 5, 6, 7, 8, 9):
+        rows = [(k, batch + k) for k in range(batch, batch + 12)]
+        if batch == 2:
+            before = {r.k: r.n for r in state.read(spark).collect()}
+            wrong = spark.createDataFrame([(1, 999, 2, 0)], "k bigint, n bigint, batch bigint, bucket int")
+            stages.write_attempt(wrong, f"{root}/added/v={2:012d}", ("bucket",))
+            assert {r.k: r.n for r in state.read(spark).collect()} == before
+        state.add(spark.createDataFrame(rows, "k bigint, n bigint"), batch)
+        for k, n in rows:
+            want[k] = want.get(k, 0) + n
+        assert {r.k: r.n for r in state.read(spark).collect()} == want
+    for version in glob.glob(f"{root}/full/*"):
+        assert len({os.path.basename(p) for p in glob.glob(f"{version}/*/bucket=*")}) == 1
+    state.add(spark.createDataFrame(rows, "k bigint, n bigint"), 9)
+    assert {r.k: r.n for r in state.read(spark).collect()} == want
