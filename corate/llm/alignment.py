@@ -46,7 +46,7 @@ TOKENIZER_B = "piece_bpe_32k.model"
 #: Pairs of ids whose counts are sent to every task.
 FREQUENT_PAIRS = 1 << 20
 #: Bytes of texts that are encoded together, and that one product covers unless a group is longer.
-_TOGETHER = 1 << 20
+_TOGETHER = 1 << 18
 _MANY_BLANKS = 100_000
 #: How a byte-level tokenizer splits a text before it merges bytes.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -49,6 +49,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicate_classes(docs(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    """Made-up texts share a long passage, and ten pairs of them a little more, just enough to be linked."""
+    rng, passage = np.random.default_rng(5), [f"t{i}" for i in range(200)]
+
+    def own(n):
+        return [f"u{x}" for x in rng.integers(0, 1 << 40, n)]
+
+    texts = [" ".join(passage + own(31)) for _ in range(1000)]
+    for _ in range(10):
+        shared = own(9)
+        texts += [" ".join(passage + shared + own(22)) for _ in range(2)]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()}
+    assert found == {i: i - i % 2 if i >= 1000 else i for i in range(len(texts))}
+
+
 def test_contamination_matches_every_window(spark):
     # No-break and ideographic blanks are part of words here, or words of their own.
     wide = [f"a\u00a0b{i} \u3000" for i in range(9)]
