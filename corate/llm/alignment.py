@@ -234,10 +234,17 @@ def aligned_texts(docs: DataFrame, a: str, b: bytes) -> DataFrame:
         run, f"row bigint, doc_id {kind}, {', '.join(f'{c} bigint' for c in _COUNTS)}, groups_sha256 string, links binary")
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, since the links of a text take several times its size in memory."""
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            yield batch.slice(at, 256)
+
+
 def pair_counts(aligned: DataFrame, pairs: Pairs) -> DataFrame:
     """(pair, n, best): how many links each pair of ids has, and whether no other pair with its B id has more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             pair, n = np.unique(pairs.read(batch.column(0))[0], return_counts=True)
             yield pa.record_batch({"pair": pa.array(pair), "n": pa.array(n)})
 
@@ -304,7 +311,7 @@ def token_alignment(docs: DataFrame, path_a: str, path_b: str, id_col: str = "do
 def _beside(aligned: DataFrame, run, carried: list[str]) -> DataFrame:
     """What ``run`` makes of (row, links), with the columns ``carried`` of the same rows."""
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             for made in run(iter([batch.select(["row", "links"])])):
                 yield pa.record_batch([*made.columns, *(batch.column(c) for c in carried)], names=[*made.schema.names, *carried])
 
