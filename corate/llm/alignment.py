@@ -140,7 +140,7 @@ class Aligner:
 
     def _ids_a(self, text: str) -> list[int]:
         # The fast way runs out of stack on some hundred thousand blanks in a row.
-        if len(text) > _MANY_BLANKS and re.search(rf"\s{{{_MANY_BLANKS}}}", text):
+        if len(text) > _MANY_BLANKS and re.search(rf"(?<!\s)\s{{{_MANY_BLANKS}}}", text):
             slow = Tokenizer.from_str(self.definition)
             slow.encode_special_tokens = True
             return slow.encode(text, add_special_tokens=False).ids

@@ -36,12 +36,12 @@ def slow_alignment(texts, path_a, path_b):
         end_a, end_b = np.cumsum(list(map(len, whole.tokens))).tolist(), np.cumsum(size_b).tolist()
         i = j = 0
         links, groups = [], [[[], []]]
-        ids_b = b.encode(text)
+        ids_a, ids_b = whole.ids, b.encode(text)
         while i < len(end_a):
-            links.append((whole.ids[i], ids_b[j]))
+            links.append((ids_a[i], ids_b[j]))
             x, y = end_a[i], end_b[j]
             if x <= y:
-                groups[-1][0].append(str(whole.ids[i]))
+                groups[-1][0].append(str(ids_a[i]))
                 i += 1
             if y <= x:
                 groups[-1][1].append(str(ids_b[j]))
