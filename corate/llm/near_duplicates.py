@@ -142,18 +142,24 @@ def _telling_rows(forest: DataFrame, reps: DataFrame, docs: DataFrame, size: int
         return None
     wanted = bitmap.bitmap(members, "rep")
 
+    def involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(bitmap.contains(wanted, batch.column(0).to_numpy())))
+
     def minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(HASHES, dtype=np.int64) << 32
         for batch in batches:
-            batch = batch.filter(pa.array(bitmap.contains(wanted, batch.column(0).to_numpy())))
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
-                least = [signature(shingle_set(text.as_py(), size), _MORE) | place for text in part.column(1)]
-                yield pa.record_batch({"rep": pa.array(np.repeat(part.column(0).to_numpy(), HASHES)),
-                                       "region": pa.array(np.concatenate(least))})
-
-    rows = materialized(docs.select(F.col("id").alias("rep"), "text").mapInArrow(minima, "rep bigint, region bigint")
-                        .join(members, "rep"), "near-duplicate-minima")
+                least = [signature(shingle_set(text.as_py(), size), _MORE) | place for text in part.column(3)]
+                yield pa.record_batch({
+                    **{name: pa.array(np.repeat(part.column(i).to_numpy(), HASHES)) for i, name in enumerate(("rep", "label", "crowd"))},
+                    "region": pa.array(np.concatenate(least))})
+
+    rows = materialized(
+        docs.select(F.col("id").alias("rep"), "text").mapInArrow(involved, "rep bigint, text string").join(members, "rep")
+        .select("rep", "label", "crowd", "text").mapInArrow(minima, "rep bigint, label bigint, crowd bigint, region bigint"),
+        "near-duplicate-minima")
     regions = rows.groupBy("region").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.lit(1)).alias("size"),
         ((F.min("label") < F.max("label")) & (TELLING * F.count(F.lit(1)) <= F.max("crowd"))).alias("telling"))
