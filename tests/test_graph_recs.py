@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corate.operators import ranking
+from corate.operators import components, ranking
 from corate.plans import graph, recommend, similarity
 from corate.sources import tables
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
@@ -40,6 +40,14 @@ def test_components_on_a_path_and_islands(spark):
     assert {r.movie_id: r.component for r in got} == {v: c for v, (c, _) in want.items()}
 
 
+def test_components_with_heavy_vertices(spark):
+    """A limit of five edges makes the centres of both stars heavy."""
+    edges = [(1, i) for i in range(2, 30)] + [(500, i) for i in range(29, 60)] + [(70, 71), (71, 72)]
+    table = spark.createDataFrame(edges, "a bigint, b bigint")
+    got = components.connected_components(table, "a", "b", light_rows=5).collect()
+    assert {r.vertex: r.component for r in got} == {v: c for v, (c, _) in _brute_components(edges).items()}
+
+
 def test_components_of_the_folder(spark):
     folder = sf_dir("sf0.01")
     got = {r.movie_id: (r.component, r.component_size)
