@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corate.operators import components, ranking
+from corate.operators import components, joins, ranking
 from corate.plans import graph, recommend, similarity
 from corate.sources import tables
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
@@ -80,6 +82,35 @@ def test_recommendations_match_sql(spark):
                      duck_rows(folder, recommend.RECOMMEND_MOVIES_FOR_USERS_SQL))
 
 
+def test_recommendations_from_a_large_score_table(spark, monkeypatch):
+    """Nothing is broadcast by size, and movies with over 20 raters are dealt over several tasks."""
+    monkeypatch.setattr(joins, "fits_broadcast", lambda _: False)
+    monkeypatch.setattr(joins, "join_dealt", functools.partial(joins.join_dealt, light_rows=20))
+    folder = sf_dir("odd")
+    assert_same_rows(recommend.recommend_movies_for_users(spark, folder),
+                     duck_rows(folder, recommend.RECOMMEND_MOVIES_FOR_USERS_SQL))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_dealt_join_splits_the_rows_of_one_key(spark, how):
+    rows = spark.createDataFrame([(7 if i % 3 else i, i) for i in range(900)] + [(None, 1)], "k bigint, who bigint")
+    lookup = spark.createDataFrame([(k, j) for k in (7, 9, 12, None) for j in range(5)], "k bigint, v bigint")
+    sizes = rows.groupBy("k").agg(F.count("*").alias("n"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = joins.join_dealt(rows, lookup, ["k"], sizes, "who", how, light_rows=20)
+        got = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert joined.columns == ["k", "who", "v"]
+    assert_same_rows(rows.join(lookup, "k", how), [(r.k, r.who, r.v) for r in got])
+    assert len({r.task for r in got if r.k == 7}) >= 6
+
+
 def test_predictions_and_evaluation_match_sql(spark):
     folder = sf_dir("sf0.01")
     assert_same_rows(recommend.item_based_rating_predictions(spark, folder),
