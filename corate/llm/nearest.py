@@ -6,8 +6,9 @@ gives |d(q, p) - d(x, p)| <= d(q, x); the largest of these lower bounds, with bo
 lengths, limits their inner product from above.  Vectors are evaluated in the order
 of that limit until the k-th best score found is higher than all that remain.
 
-Queries are handled in blocks of ``BLOCK`` that are sent to all tasks; every task
-searches its own vectors and hands on k rows per query.
+Queries are handled in blocks of about ``BLOCK``.  A block is sent to all tasks;
+every task searches its own vectors and hands on k rows per query.  Its result is
+stored before the next block is fetched, so Spark's driver holds one at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corate.session import materialized
+
 PIVOTS = 48
 BLOCK = 4096
 SCALE = 256
@@ -78,6 +81,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     Both tables are (id, v) as ``whole_vectors`` gives them.  Ties go to the
     smaller id; a query gets fewer rows if there are fewer vectors.  Vectors of
     another length than the query's score nothing with it and are left out.
+    Rows that share an id are candidates of their own, but not for a query of that
+    id; queries that share one get the ``k`` highest products of all of them.
     """
     lengths = [r[0] for r in vectors.select(F.size("v")).distinct().collect()]
     parts = [_same_length(vectors.where(F.size("v") == n), queries.where(F.size("v") == n), k) for n in sorted(lengths)]
@@ -116,9 +121,9 @@ def _same_length(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                                        "id": pa.array(np.concatenate([f for _, f in best])),
                                        "score": pa.array(np.concatenate([s for s, _ in best]).astype(np.int64))})
 
-        rows = vectors.mapInArrow(run, "query_id bigint, id bigint, score bigint")
+        rows = materialized(_ranked(vectors.mapInArrow(run, "query_id bigint, id bigint, score bigint"), k), "nearest")
         found = rows if found is None else found.union(rows)
-    return _ranked(found, k)
+    return found
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,24 @@ def test_top_products_match_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_top_products_in_several_blocks(spark, monkeypatch):
+    """Vectors of two lengths, two ids that repeat and a column of the result's name."""
+    monkeypatch.setattr(nearest, "BLOCK", 7)
+    rng = np.random.default_rng(3)
+    rows = [(i % 118, [float(x) for x in rng.integers(-9, 10, 4 if i % 3 else 5)], "x") for i in range(120)]
+    source = spark.createDataFrame(rows, "vec_id bigint, v array<double>, score string")
+    table = nearest.whole_vectors(source, "vec_id", "v", scale=1)
+    got = nearest.top_products(table, table.where("id % 2 = 0"), k=3).collect()
+    want = []
+    for length in (4, 5):
+        for i in {i for i, v, _ in rows if len(v) == length and i % 2 == 0}:
+            scores = sorted((-int(np.dot(v, w)), j) for q, v, _ in rows for j, w, _ in rows
+                            if q == i and j != i and len(v) == len(w) == length)
+            want += [(i, n + 1, j, -s) for n, (s, j) in enumerate(scores[:3])]
+    assert sorted(map(tuple, got)) == sorted(want)
+    assert nearest.top_products(table.limit(0), table.limit(0)).count() == 0
+
+
 def test_archives_round_trip(spark):
     """The third page holds made-up records, to look like an archive inside a payload."""
     fake = "a\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.0\r\nContent-Length: 9\r\n\r\n"
