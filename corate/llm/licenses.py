@@ -10,7 +10,10 @@ The words of the notices are put into one order, the rarest in the documents
 first.  Words that match a notice of t distinct words have one of the first
 t - need + 1 of them (prefix filter).  So a text is cut into overlapping blocks,
 long enough to hold every run of words whole, and only blocks with a rare notice
-word are compared.  Everything is column expressions and joins.
+word are compared.  A block is left out if it has too few notice words (length
+filter), or too few from the first shared one on (positional filter).  That word
+also stands for the pair, so each block and notice are compared once.  Everything
+is column expressions and joins.
 """
 
 from __future__ import annotations
@@ -75,23 +78,23 @@ def _phrase_columns(spaced: str) -> dict[str, Column]:
             "base_labels": F.array_compact(F.array(*labels))}
 
 
-def _notice_words() -> list[tuple[str, list[str], list[str]]]:
+def notice_words(notices: list[tuple[str, str, str]]) -> list[tuple[str, list[str], list[str]]]:
     """Label, words and name of each notice."""
-    return [(label, re.sub(_GAP, " ", text.lower()).split(), name.split()) for label, text, name in NOTICES]
+    return [(label, re.sub(_GAP, " ", text.lower()).split(), name.split()) for label, text, name in notices]
 
 
-def _notices(spark: SparkSession, docs: DataFrame, text_col: str) -> tuple[DataFrame, list[str], int]:
-    """(word, label, words, name, need, width) per notice and prefix word; all prefix words; the largest width.
+def _notices(docs: DataFrame, text_col: str, notices: list) -> tuple[DataFrame, list[str], list[str], int]:
+    """(word, label, words, name, need, width) per notice and prefix word; all prefix words; all words; the largest width.
 
-    ``words`` are in the global order; counting them takes one pass over the documents.
+    Words are in the global order; counting them takes one pass over the documents.
     """
-    notices = _notice_words()
     vocabulary = sorted({w for _, ws, _ in notices for w in ws})
     own = F.array_intersect(F.split(_spaced(F.col(text_col)), " +"), F.array(*map(F.lit, vocabulary)))
     n = dict(docs.select(F.explode(own).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect())
+    vocabulary.sort(key=lambda w: (n.get(w, 0), w))
     rows, prefix = [], set()
     for label, ws, name in notices:
-        ordered = sorted(set(ws), key=lambda w: (n.get(w, 0), w))
+        ordered = sorted(set(ws), key=vocabulary.index)
         need = math.ceil(MIN_SHARE * len(ordered))
         for word in ordered[:len(ordered) - need + 1]:
             prefix.add(word)
@@ -99,7 +102,8 @@ def _notices(spark: SparkSession, docs: DataFrame, text_col: str) -> tuple[DataF
                                  F.array(*map(F.lit, ordered)).alias("words"),
                                  F.array(*map(F.lit, name)).cast("array<string>").alias("name"),
                                  F.lit(need).alias("need"), F.lit(SPREAD * len(ws)).alias("width")))
-    return spark.range(1).select(F.inline(F.array(*rows))), sorted(prefix), SPREAD * max(len(ws) for _, ws, _ in notices)
+    table = docs.sparkSession.range(1).select(F.inline(F.array(*rows)))
+    return table, sorted(prefix), vocabulary, SPREAD * max(len(ws) for _, ws, _ in notices)
 
 
 def _most_in_a_row(step: int) -> Column:
@@ -111,7 +115,8 @@ def _most_in_a_row(step: int) -> Column:
     return F.array_max(F.transform(F.sequence(F.lit(1), F.least(F.size("block"), F.lit(step))), common))
 
 
-def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score) for every row of ``docs``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z
@@ -119,10 +124,12 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``last_word`` are the smallest and largest word position of one, null without
     any.  ``labels`` adds the labels of notices to those of phrases.  ``score`` is
     1 if a phrase occurs, else the largest share of a matching notice's words, 0
-    without one.  A null text counts as empty.
+    without one.  A null text counts as empty.  Repeated rows and ids get a row
+    each, an empty table gives none, and other columns of ``docs`` are ignored.
+    Texts of any length are searched whole.  ``notices`` are (label, wording,
+    words of it that name the license), at least one.
     """
-    spark = docs.sparkSession
-    notices, prefix, step = _notices(spark, docs, text_col)
+    table, prefix, vocabulary, step = _notices(docs, text_col, notice_words(notices))
     rare = F.array(*map(F.lit, prefix))
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.when(F.col("spaced").rlike(" (" + "|".join(prefix) + ") "), F.split(F.trim("spaced"), " +"))
@@ -135,11 +142,13 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 *[c.alias(k) for k, c in _phrase_columns("spaced").items()])
         .withColumn("blocks", blocks).drop("words"), "license-phrases")
 
+    shared = F.array_intersect("words", "own")
     matches = (found.select("row", F.explode("blocks").alias("block"))
-               .select("row", "block", F.explode(F.array_intersect("block", rare)).alias("word"))
-               .join(F.broadcast(notices), "word")
-               .where((F.size(F.array_intersect("words", "block")) >= F.col("need"))
-                      & (F.size(F.array_except("name", "block")) == 0))
+               .withColumn("own", F.array_intersect(F.array(*map(F.lit, vocabulary)), "block"))
+               .select("row", "block", "own", F.posexplode("own").alias("at", "word"))
+               .join(F.broadcast(table), "word")
+               .where((F.size("own") - F.col("at") >= F.col("need")) & (F.size(shared) >= F.col("need"))
+                      & (F.get(shared, F.lit(0)) == F.col("word")) & (F.size(F.array_except("name", "own")) == 0))
                .withColumn("most", _most_in_a_row(step)).where("most >= need")
                .groupBy("row").agg(F.collect_set("label").alias("more"), F.max(F.col("most") / F.size("words")).alias("share")))
     every = F.array_distinct(F.concat("base_labels", F.coalesce("more", F.array().cast("array<string>"))))

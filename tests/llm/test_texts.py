@@ -156,6 +156,37 @@ def test_notices_over_several_lines(spark):
         "bsd", "mpl-2.0", *["bsd,mpl-2.0"] * 8, ""]
 
 
+def test_notices_match_every_run_of_words(spark):
+    """Texts of random notice words, in which many notices nearly match; one notice is the caller's own."""
+    rng = np.random.default_rng(5)
+    listed = [*licenses.NOTICES, ("own", "free of any charge to use", "free charge")]
+    notices = licenses.notice_words(listed)
+    every = [w for _, ws, _ in notices for w in ws] + ["x"] * 40
+    texts = []
+    for _ in range(300):
+        own = notices[rng.integers(len(notices))][1]
+        w = [x for x in own if rng.random() < 0.9]
+        for x in rng.choice(every, rng.integers(0, 2 * len(own))):
+            w.insert(rng.integers(len(w) + 1), x)
+        texts.append(" ".join(["x"] * int(rng.integers(0, 90)) + w))
+    texts += [texts[0], None, " ".join(texts)]
+    want = []
+    for text in texts:
+        w = words(text)
+        found = {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {text} "}
+        score = float(bool(found))
+        for label, ws, name in notices:
+            runs = [set(w[k:k + licenses.SPREAD * len(ws)]) for k in range(len(w))]
+            share = max((len(r & set(ws)) for r in runs if r >= set(name)), default=0) / len(set(ws))
+            if share >= licenses.MIN_SHARE:
+                found, score = found | {label}, max(score, share)
+        want.append((",".join(sorted(found)), round(score, 9)))
+    got = licenses.license_notices(docs(spark, texts), notices=listed)
+    assert [(r.labels, round(r.score, 9)) for r in sorted(got.collect())] == want
+    assert 50 < sum(bool(labels) for labels, _ in want) < 290
+    assert licenses.license_notices(docs(spark, texts).limit(0)).count() == 0
+
+
 @pytest.mark.parametrize(("module", "column", "marks"), [(quality, "quality", "## $$ !!"), (toxicity, "toxic", "grumblefuss")])
 def test_classifiers_on_held_out_rows(spark, module, column, marks):
     """The marked word is invented for the test; every third text has it."""
