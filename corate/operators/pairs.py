@@ -18,7 +18,8 @@ Plan shape, designed for very skewed data:
    have ``k = 1`` and a single key.  The hash is of the data, so a recomputed
    partition after an executor loss lands in the same blocks.
 3. **One self-join.**  Both join sides are the same DataFrame, so the shuffle
-   is written once and read twice.
+   that collapses copies is written once; the one by block pair is written for
+   each side.
 4. **Partitions sized by work, not bytes.**  Pair output is quadratic in a
    user's entries, so the join's partition count comes from the estimated
    number of candidate pairs
