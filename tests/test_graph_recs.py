@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corate.operators import components, joins, ranking
+from corate.operators import candidates, components, joins, ranking
 from corate.plans import graph, recommend, similarity
 from corate.sources import tables
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
@@ -91,6 +91,25 @@ def test_recommendations_from_a_large_score_table(spark, monkeypatch):
                      duck_rows(folder, recommend.RECOMMEND_MOVIES_FOR_USERS_SQL))
 
 
+@pytest.mark.parametrize("digits", [None, 9])
+def test_recommendations_from_links_cut_over_several_tasks(spark, monkeypatch, digits):
+    monkeypatch.setattr(candidates, "LINKS_PER_TASK", 200)
+    folder = sf_dir("odd")
+    sql = recommend.RECOMMEND_MOVIES_FOR_USERS_SQL if digits is None else recommend.RECOMMEND_BY_ROUNDED_SQL
+    assert_same_rows(recommend.recommend(tables.ratings(spark, folder), tables.movies(spark, folder), digits=digits),
+                     duck_rows(folder, sql))
+
+
+def test_a_task_gives_out_only_the_best_unseen_movies(spark):
+    """1,000 movies are linked to both rated ones; all but the last ten have the same value, so support and id decide."""
+    links = [(j, 100 + i, 10000.0) for j in (1, 2) for i in range(1000)] + [(3, 100 + i, 10000.0) for i in range(990, 1000)]
+    ratings = spark.createDataFrame([(7, 1, 4.0), (7, 2, 4.0), (7, 3, 4.0), (7, 1099, None), (8, 1, 5.0)],
+                                    "user_id bigint, movie_id bigint, rating double")
+    found = candidates.best_unseen(ratings, spark.createDataFrame(links, "other_id bigint, movie_id bigint, s double"), 10, 2)
+    assert sorted((r["rank"], r.movie_id, r.support, r.predicted) for r in found.collect()) == [
+        *((i + 1, 1090 + i, 3, 4.0) for i in range(9)), (10, 100, 2, 4.0)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_dealt_join_splits_the_rows_of_one_key(spark, how):
     rows = spark.createDataFrame([(7 if i % 3 else i, i) for i in range(900)] + [(None, 1)], "k bigint, who bigint")
