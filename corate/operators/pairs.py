@@ -18,21 +18,26 @@ Plan shape, designed for very skewed data:
    have ``k = 1`` and a single key.  The hash is of the data, so a recomputed
    partition after an executor loss lands in the same blocks.
 3. **One self-join.**  Both join sides are the same DataFrame, so the shuffle
-   that collapses copies is written once; the one by block pair is written for
-   each side.
+   that collapses copies is written once.
 4. **Partitions sized by work, not bytes.**  Pair output is quadratic in a
    user's entries, so the join's partition count comes from the estimated
    number of candidate pairs
    rather than from input size, which adaptive execution would otherwise
    coalesce to very few tasks.  The estimate is one extra aggregation by
    user, far cheaper than the quadratic pairing it sizes.
+5. **Sums travel as lists.**  Most movie pairs share few raters, so partial
+   sums per pair would be nearly as many rows as there are co-ratings.  To sum
+   per pair, each entry is joined with its user's other entries as one list
+   instead, and the lists go to the task of the entry's movie, which adds up all
+   pairs of that movie.  Of two movies the less popular one keeps the list, so a
+   movie that nearly everyone rated does not land in one task with all its pairs.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Distinct (movie, rating) entries per user above which the user is split.
@@ -40,6 +45,10 @@ DEFAULT_BLOCK_ROWS = 2048
 # Candidate pairs one join task should enumerate, and the most tasks to ask for.
 PAIRS_PER_TASK = 20_000_000
 MAX_PAIR_TASKS = 200_000
+# Tasks that sum pairs for each one that makes them: such a task holds a row for each of its pairs.
+SUM_TASKS = 4
+# Movies that are told apart by popularity; each other one has less than a 1,000th of the entries.
+POPULAR_MOVIES = 1_000
 
 
 def rated_rows(ratings: DataFrame) -> DataFrame:
@@ -54,12 +63,20 @@ def weighted_ratings(rated: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
+def _entries() -> Column:
+    """The number of weighted rows; it reads the weight, so that the shuffle that made it serves again."""
+    return F.count(F.when(F.col("weight") > 0, 1))
+
+
 def _blocked(weighted: DataFrame, block_rows: int, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Attach block-pair join keys, replicating entries of heavy users."""
-    heavy = (weighted.groupBy("user_id").agg(F.count(F.lit(1)).alias("entries"))
-             .where(F.col("entries") > block_rows)
-             .select("user_id", F.ceil(F.col("entries") / F.lit(block_rows))
-                     .cast("int").alias("blocks")))
+    """Attach block-pair join keys, replicating entries of heavy users.
+
+    At most one user in ``block_rows`` entries is heavy, so these few go to every task.
+    """
+    heavy = F.broadcast(weighted.groupBy("user_id").agg(_entries().alias("entries"))
+                        .where(F.col("entries") > block_rows)
+                        .select("user_id", F.ceil(F.col("entries") / F.lit(block_rows))
+                                .cast("int").alias("blocks")))
     k = F.coalesce(F.col("blocks"), F.lit(1))
     blk = F.pmod(F.xxhash64("movie_id", "rating", *carry), k).cast("int")
     keep = ["user_id", "movie_id", "rating", "weight", *carry]
@@ -150,24 +167,92 @@ def co_rated_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
             .drop("_cb"))
 
 
-def pair_sums(co_ratings: DataFrame) -> DataFrame:
-    """Per (movie_a, movie_b): sum_xx, sum_yy, sum_xy and co_count of weighted co-ratings."""
+def _lists(weighted: DataFrame, block_rows: int, carry: tuple[str, ...], condition, partitions: int) -> DataFrame:
+    """Each entry with the lists of the same user's entries on more popular movies.
+
+    Columns: anchor (the entry's movie), the entry's rating, weight and carried
+    columns, and the arrays others, and <column>_of for each of those columns.
+    """
+    known = weighted.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    popular = (known.groupBy("movie_id").agg(_entries().alias("place"))
+               .orderBy(F.desc("place"), "movie_id").limit(POPULAR_MOVIES))
+    side = (_blocked(known, block_rows, carry).join(F.broadcast(popular), "movie_id", "left")
+            .withColumn("place", F.coalesce("place", F.lit(0)))
+            .repartition(partitions, "user_id", "block_pair"))
+    values = ["rating", "weight", *carry]
+    lists = (side.groupBy("user_id", "block_pair", "blk", "other")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "movie_id", *values))).alias("entries"))
+             .select("*", F.col("entries.movie_id").alias("movies"),
+                     F.element_at("entries", -1)["place"].alias("last_place"), F.element_at("entries", -1)["movie_id"].alias("last_id")))
+    a, b = side.alias("a"), lists.alias("b")
+    more_popular = (F.col("a.place") < F.col("b.last_place")) | (
+        (F.col("a.place") == F.col("b.last_place")) & (F.col("a.movie_id") < F.col("b.last_id")))
+    joined = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.block_pair") == F.col("b.block_pair"))
+                    & more_popular & ((F.col("a.blk") != F.col("b.blk")) | (F.col("a.blk") == F.col("a.other"))))
+
+    def later(other: Column) -> Column:
+        return (other["place"] > F.col("a.place")) | (
+            (other["place"] == F.col("a.place")) & (other["movie_id"] > F.col("a.movie_id")))
+
+    # A list that holds the entry itself is cut there; of another block's list the later ones are looked up.
+    own = F.slice("b.entries", F.array_position("b.movies", F.col("a.movie_id")).cast("int") + 1, F.size("b.entries"))
+    found = F.when(F.col("a.blk") == F.col("b.blk"), own).otherwise(F.filter("b.entries", later))
+    if condition is not None:
+        found = F.filter(found, lambda other: condition(lambda c: F.col(f"a.{c}"), lambda c: other[c]))
+    return (joined.select(F.col("a.movie_id").alias("anchor"), *[F.col(f"a.{c}").alias(c) for c in values], found.alias("found"))
+            .select("anchor", *values, F.col("found.movie_id").alias("others"),
+                    *[F.col(f"found.{c}").alias(f"{c}_of") for c in values]))
+
+
+def sum_pairs(weighted: DataFrame, *sums: Column, block_rows: int = DEFAULT_BLOCK_ROWS, carry: tuple[str, ...] = (),
+              condition=None, partitions: int | None = None) -> DataFrame:
+    """(movie_a, movie_b, ...): aggregates over the co-ratings of each movie pair.
+
+    ``sums`` are aggregates of the columns that ``weighted_co_ratings`` gives
+    (without ``user_id``).  ``condition(a, b)`` as there; it must hold for both
+    orders of a pair or for neither.
+    """
+    partitions = partitions or pair_partitions(weighted)
+    values = ["rating", "weight", *carry]
+    found = (_lists(weighted, block_rows, carry, condition, partitions)
+             .repartition(partitions * SUM_TASKS, "anchor")
+             .select("*", F.posexplode_outer("others").alias("at", "other"))
+             .where(F.col("other") != F.col("anchor"))
+             .select("anchor", "other", *values, *[F.get(f"{c}_of", F.col("at")).alias(f"{c}_of") for c in values]))
+    first = F.col("anchor") < F.col("other")
+    sides = [column for c in ("rating", *carry) for column in (
+        F.when(first, F.col(c)).otherwise(F.col(f"{c}_of")).alias(f"{c}_a"),
+        F.when(first, F.col(f"{c}_of")).otherwise(F.col(c)).alias(f"{c}_b"))]
+    # The anchor follows from the pair; as a key it tells Spark that all rows of a pair are in one task.
+    return (found.select("anchor", F.least("anchor", "other").alias("movie_a"), F.greatest("anchor", "other").alias("movie_b"),
+                         (F.col("weight") * F.col("weight_of")).alias("weight"), *sides)
+            .groupBy("anchor", "movie_a", "movie_b").agg(*sums).drop("anchor"))
+
+
+def _stat_sums() -> list[Column]:
+    """sum_xx, sum_yy, sum_xy and co_count of weighted co-ratings."""
     w = F.col("weight").cast("double")
     x, y = F.col("rating_a"), F.col("rating_b")
-    return (co_ratings.groupBy("movie_a", "movie_b")
-            .agg(F.sum(w * x * x).alias("sum_xx"),
-                 F.sum(w * y * y).alias("sum_yy"),
-                 F.sum(w * x * y).alias("sum_xy"),
-                 F.sum("weight").cast("bigint").alias("co_count")))
+    return [F.sum(w * x * x).alias("sum_xx"),
+            F.sum(w * y * y).alias("sum_yy"),
+            F.sum(w * x * y).alias("sum_xy"),
+            F.sum("weight").cast("bigint").alias("co_count")]
+
+
+def pair_sums(co_ratings: DataFrame) -> DataFrame:
+    """Per (movie_a, movie_b): sum_xx, sum_yy, sum_xy and co_count of weighted co-ratings."""
+    return co_ratings.groupBy("movie_a", "movie_b").agg(*_stat_sums())
 
 
 def pair_stats(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Sums of squares, cross products and co-rating counts per movie pair."""
     rated = rated_rows(ratings)
-    return pair_sums(weighted_co_ratings(weighted_ratings(rated), block_rows,
-                                         partitions=pair_partitions(rated)))
+    return pair_stats_from_weighted(weighted_ratings(rated), block_rows, partitions=pair_partitions(rated))
 
 
-def pair_stats_from_weighted(weighted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``pair_stats`` for input already collapsed to (user_id, movie_id, rating, weight)."""
-    return pair_sums(weighted_co_ratings(weighted, block_rows))
+def pair_stats_from_weighted(weighted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, **options) -> DataFrame:
+    """``pair_stats`` for input already collapsed to (user_id, movie_id, rating, weight).
+
+    ``options`` are those of ``sum_pairs``.
+    """
+    return sum_pairs(weighted, *_stat_sums(), block_rows=block_rows, **options)

@@ -28,3 +28,9 @@ def test_pair_join_is_an_equi_join_with_shared_input(spark):
     joins = [line for line in plan.splitlines() if "Join [user_id" in line and "block_pair" in line]
     assert joins and all("movie_id" in line and "<" in line for line in joins)
     assert "ReusedExchange" in plan
+
+
+def test_sums_of_pairs_are_not_shuffled(spark):
+    plan = _executed(similarity.movie_similarities(spark, sf_dir("sf0.001")))
+    assert "hashpartitioning(anchor" in plan
+    assert "hashpartitioning(movie_a" not in plan
