@@ -21,6 +21,11 @@ def _latest_usable(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("user_id", "movie_id", "rating", F.lit(1).cast("bigint").alias("weight"))
 
 
+def _partitions(spark: SparkSession, folder: str) -> int:
+    """Tasks for pairing the current ratings; all ratings are counted, which needs no choice of the latest."""
+    return pairs.pair_partitions(pairs.rated_rows(tables.ratings(spark, folder)))
+
+
 def whole_column_cosine(spark: SparkSession, folder: str,
                         count_above: int = MIN_CO_RATERS) -> DataFrame:
     """Cosine with norms over every rater of each movie (the textbook variant).
@@ -29,10 +34,8 @@ def whole_column_cosine(spark: SparkSession, folder: str,
     one small aggregate (one row per movie) joined to both ends.
     """
     entries = _latest_usable(spark, folder)
-    sums = (pairs.weighted_co_ratings(entries)
-            .groupBy("movie_a", "movie_b")
-            .agg(F.sum(F.col("rating_a") * F.col("rating_b")).alias("sum_xy"),
-                 F.count(F.lit(1)).alias("co_count"))
+    sums = (pairs.sum_pairs(entries, F.sum(F.col("rating_a") * F.col("rating_b")).alias("sum_xy"),
+                            F.count(F.lit(1)).alias("co_count"), partitions=_partitions(spark, folder))
             .where(F.col("co_count") > count_above))
     norms = entries.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("nn"))
     na = norms.select(F.col("movie_id").alias("movie_a"), F.col("nn").alias("nn_a"))
@@ -52,10 +55,10 @@ def pearson_movie_similarity(spark: SparkSession, folder: str,
     (n*Sxx - Sx^2) * (n*Syy - Sy^2), which equals the centred form.
     """
     x, y = F.col("rating_a"), F.col("rating_b")
-    sums = (pairs.weighted_co_ratings(_latest_usable(spark, folder))
-            .groupBy("movie_a", "movie_b")
-            .agg(F.count(F.lit(1)).alias("co_count"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-                 F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
+    sums = (pairs.sum_pairs(_latest_usable(spark, folder),
+                            F.count(F.lit(1)).alias("co_count"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+                            F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
+                            partitions=_partitions(spark, folder))
             .where(F.col("co_count") > count_above))
     n = F.col("co_count").cast("double")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
