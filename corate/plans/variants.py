@@ -82,10 +82,9 @@ def neighbors_by_correlation(ratings: DataFrame, catalog: DataFrame, n: int = ra
     lowest = rated.where(finite).agg(F.min("rating")).first()[0] or 0.0
     moved = pairs.weighted_ratings(rated).withColumn("rating", F.col("rating") - F.lit(lowest))
     w, x, y = F.col("weight").cast("double"), F.col("rating_a"), F.col("rating_b")
-    sums = (pairs.weighted_co_ratings(moved, partitions=pairs.pair_partitions(rated)).groupBy("movie_a", "movie_b")
-            .agg(F.sum("weight").cast("bigint").alias("co_count"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
-                 F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"), F.sum(w * x * y).alias("sxy"),
-                 ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varied"))
+    sums = (pairs.sum_pairs(moved, F.sum("weight").cast("bigint").alias("co_count"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+                            F.sum(w * x * x).alias("sxx"), F.sum(w * y * y).alias("syy"), F.sum(w * x * y).alias("sxy"),
+                            ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varied"), partitions=pairs.pair_partitions(rated))
             .where((F.col("co_count") > count_above) & F.col("varied")))
     c = F.col("co_count").cast("double")
     spread_a, spread_b = c * F.col("sxx") - F.col("sx") * F.col("sx"), c * F.col("syy") - F.col("sy") * F.col("sy")
