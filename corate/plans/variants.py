@@ -294,13 +294,13 @@ def sampled_similarities(ratings: DataFrame, user_budget: float = USER_BUDGET,
             .withColumn("inv_q", 1.0 / q)
             .where(_uniform("user_id", "movie_id", "rating") < q)
             .select("user_id", "movie_id", "rating", "weight", "inv_q"))
-    co = pairs.weighted_co_ratings(kept, carry=("inv_q",))
     w = F.col("weight") * F.col("inv_q_a") * F.col("inv_q_b")
     x, y = F.col("rating_a"), F.col("rating_b")
-    sums = co.groupBy("movie_a", "movie_b").agg(
-        F.sum(w * x * x).alias("sum_xx"), F.sum(w * y * y).alias("sum_yy"),
+    sums = pairs.sum_pairs(
+        kept, F.sum(w * x * x).alias("sum_xx"), F.sum(w * y * y).alias("sum_yy"),
         F.sum(w * x * y).alias("sum_xy"), F.sum(w).alias("_est"),
-        F.sum("weight").alias("sampled"))
+        F.sum("weight").alias("sampled"), carry=("inv_q",),
+        partitions=pairs.pair_partitions(pairs.rated_rows(ratings)))
     scored = sums.select("movie_a", "movie_b",
                          cosine(F.col("sum_xx"), F.col("sum_yy"), F.col("sum_xy")).alias("score"),
                          F.round("_est").cast("bigint").alias("co_count"),
