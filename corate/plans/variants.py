@@ -105,12 +105,12 @@ def top_neighbors_by_pearson(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_movie_similarity(spark: SparkSession, folder: str,
                              common_above: int = MIN_CO_RATERS) -> DataFrame:
     """Overlap of rater sets per pair: common, union size and their ratio."""
-    raters = (pairs.rated_rows(tables.ratings(spark, folder))
+    rated = pairs.rated_rows(tables.ratings(spark, folder))
+    raters = (rated
               .select("user_id", "movie_id").distinct()
               .select("user_id", "movie_id", F.lit(0.0).alias("rating"),
                       F.lit(1).cast("bigint").alias("weight")))
-    common = (pairs.weighted_co_ratings(raters).groupBy("movie_a", "movie_b")
-              .agg(F.count(F.lit(1)).alias("common"))
+    common = (pairs.sum_pairs(raters, F.count(F.lit(1)).alias("common"), partitions=pairs.pair_partitions(rated))
               .where(F.col("common") > common_above))
     sizes = raters.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     sa = sizes.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("n_a"))
