@@ -47,16 +47,16 @@ def snapshot_diff(ratings: DataFrame, cutoff: dt.datetime = SNAPSHOT_CUTOFF) ->
     weighted = (ratings.where(F.col("rating").isNotNull())
                 .groupBy("user_id", "movie_id", "rating", early.alias("early"))
                 .agg(F.count(F.lit(1)).alias("weight")))
-    co = pairs.weighted_co_ratings(weighted, carry=("early",))
     both = F.col("early_a") & F.col("early_b")
     w = F.col("weight").cast("double")
     x, y = F.col("rating_a"), F.col("rating_b")
-    sums = co.groupBy("movie_a", "movie_b").agg(
-        F.sum(w * x * x).alias("xx"), F.sum(w * y * y).alias("yy"), F.sum(w * x * y).alias("xy"),
+    sums = pairs.sum_pairs(
+        weighted, F.sum(w * x * x).alias("xx"), F.sum(w * y * y).alias("yy"), F.sum(w * x * y).alias("xy"),
         F.sum("weight").alias("n"),
         F.sum(F.when(both, w * x * x)).alias("bxx"), F.sum(F.when(both, w * y * y)).alias("byy"),
         F.sum(F.when(both, w * x * y)).alias("bxy"),
-        F.coalesce(F.sum(F.when(both, F.col("weight"))), F.lit(0)).alias("bn"))
+        F.coalesce(F.sum(F.when(both, F.col("weight"))), F.lit(0)).alias("bn"),
+        carry=("early",), partitions=pairs.pair_partitions(pairs.rated_rows(ratings)))
     scored = sums.select(
         "movie_a", "movie_b",
         _kept(F.col("bxx"), F.col("byy"), F.col("bxy"), F.col("bn")).alias("score_before"),
@@ -106,8 +106,7 @@ def added_pair_sums(stored_histories: DataFrame, batch: DataFrame) -> DataFrame:
               .unionByName(new_rows.withColumn("is_new", F.lit(True)))
               .groupBy("user_id", "movie_id", "rating", "is_new")
               .agg(F.count(F.lit(1)).alias("weight")))
-    return pairs.pair_sums(pairs.weighted_co_ratings(
-        tagged, carry=("is_new",), condition=lambda a, b: a("is_new") | b("is_new")))
+    return pairs.pair_stats_from_weighted(tagged, carry=("is_new",), condition=lambda a, b: a("is_new") | b("is_new"))
 
 
 def changed_histories(stored_histories: DataFrame, batch: DataFrame) -> DataFrame:
