@@ -182,7 +182,8 @@ def _lists(weighted: DataFrame, block_rows: int, carry: tuple[str, ...], conditi
     values = ["rating", "weight", *carry]
     lists = (side.groupBy("user_id", "block_pair", "blk", "other")
              .agg(F.sort_array(F.collect_list(F.struct("place", "movie_id", *values))).alias("entries"))
-             .select("*", F.col("entries.movie_id").alias("movies"),
+             .select("*", F.col("entries.place").alias("places"), F.col("entries.movie_id").alias("movies"),
+                     *[F.col(f"entries.{c}").alias(f"all_{c}") for c in values],
                      F.element_at("entries", -1)["place"].alias("last_place"), F.element_at("entries", -1)["movie_id"].alias("last_id")))
     a, b = side.alias("a"), lists.alias("b")
     more_popular = (F.col("a.place") < F.col("b.last_place")) | (
@@ -190,16 +191,21 @@ def _lists(weighted: DataFrame, block_rows: int, carry: tuple[str, ...], conditi
     joined = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.block_pair") == F.col("b.block_pair"))
                     & more_popular & ((F.col("a.blk") != F.col("b.blk")) | (F.col("a.blk") == F.col("a.other"))))
 
-    def later(other: Column) -> Column:
-        return (other["place"] > F.col("a.place")) | (
-            (other["place"] == F.col("a.place")) & (other["movie_id"] > F.col("a.movie_id")))
-
-    # A list that holds the entry itself is cut there; of another block's list the later ones are looked up.
-    own = F.slice("b.entries", F.array_position("b.movies", F.col("a.movie_id")).cast("int") + 1, F.size("b.entries"))
-    found = F.when(F.col("a.blk") == F.col("b.blk"), own).otherwise(F.filter("b.entries", later))
-    if condition is not None:
-        found = F.filter(found, lambda other: condition(lambda c: F.col(f"a.{c}"), lambda c: other[c]))
-    return (joined.select(F.col("a.movie_id").alias("anchor"), *[F.col(f"a.{c}").alias(c) for c in values], found.alias("found"))
+    def earlier(place: Column, movie: Column) -> Column:
+        return (place < F.col("a.place")) | ((place == F.col("a.place")) & (movie <= F.col("a.movie_id")))
+
+    # More popular entries are the end of a list: in the entry's own list from its place on, in another block's after those before it.
+    before = F.when(F.col("a.blk") == F.col("b.blk"), F.array_position("b.movies", F.col("a.movie_id"))).otherwise(
+        F.size(F.filter(F.zip_with("b.places", "b.movies", earlier), lambda found: found)))
+    kept = [F.col("a.movie_id").alias("anchor"), *[F.col(f"a.{c}").alias(c) for c in values]]
+    begin, size = (before + 1).cast("int").alias("begin"), F.size("b.movies").alias("size")
+    if condition is None:
+        # Slices of plain numbers are copied much faster than slices of entries.
+        rest = {"others": "movies", **{f"{c}_of": f"all_{c}" for c in values}}
+        return (joined.select(*kept, begin, size, *[F.col(f"b.{c}") for c in rest.values()])
+                .select("anchor", *values, *[F.slice(c, F.col("begin"), F.col("size")).alias(name) for name, c in rest.items()]))
+    found = F.filter(F.slice("b.entries", begin, size), lambda other: condition(lambda c: F.col(f"a.{c}"), lambda c: other[c]))
+    return (joined.select(*kept, found.alias("found"))
             .select("anchor", *values, F.col("found.movie_id").alias("others"),
                     *[F.col(f"found.{c}").alias(f"{c}_of") for c in values]))
 

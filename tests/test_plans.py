@@ -34,3 +34,10 @@ def test_sums_of_pairs_are_not_shuffled(spark):
     plan = _executed(similarity.movie_similarities(spark, sf_dir("sf0.001")))
     assert "hashpartitioning(anchor" in plan
     assert "hashpartitioning(movie_a" not in plan
+
+
+def test_lists_of_pairs_are_cut_from_plain_numbers(spark):
+    """Cutting a list of entries makes an object for each of them."""
+    plan = _executed(similarity.movie_similarities(spark, sf_dir("sf0.001")))
+    assert "slice(movies" in plan and "slice(all_rating" in plan
+    assert "slice(entries" not in plan
