@@ -110,6 +110,42 @@ def test_a_task_gives_out_only_the_best_unseen_movies(spark):
         *((i + 1, 1090 + i, 3, 4.0) for i in range(9)), (10, 100, 2, 4.0)]
 
 
+def _random_links(rng, movies=900):
+    """Movie 0 is linked to nearly all others, later ones to fewer and fewer; weights are 9,500 to 10,000."""
+    rows = []
+    for movie in range(40):
+        others = np.flatnonzero(rng.random(movies) < 0.9 / (1 + movie / 4))
+        others = others[others != movie]
+        rows.append((movie, others, rng.integers(9500, 10001, len(others)).astype(float)))
+    return rows
+
+
+def test_best_movies_equal_those_of_all_candidates():
+    rng = np.random.default_rng(3)
+    rows = _random_links(rng)
+    links, weights = candidates._Links(rows), {movie: dict(zip(ids.tolist(), s.tolist())) for movie, ids, s in rows}
+    for k in [1, 2, 3, 5, 8, 20] * 8:
+        known, ratings = rng.choice(45, k, replace=False), rng.choice([0.5, 3.0, 4.0, 4.5, 5.0, float("nan")], k)
+        for min_support in (1, 2, 3):
+            scored = []
+            for other in set().union(*weights.values()) - set(known.tolist()):
+                found = [(weights[m][other], r) for m, r in zip(known.tolist(), ratings.tolist())
+                         if r == r and other in weights.get(m, {})]
+                if len(found) >= min_support:
+                    scored.append((-sum(s * r for s, r in found) / sum(s for s, _ in found), -len(found), other))
+            got = links.best(known, ratings, 10, min_support, None)
+            assert sorted((-p, -n, m) for m, p, n in zip(*(x.tolist() for x in got))) == sorted(scored)[:10]
+
+
+def test_candidates_that_cannot_be_among_the_best_are_not_scored(monkeypatch):
+    links = candidates._Links(_random_links(np.random.default_rng(5)))
+    scored = []
+    whole = candidates._Links._predicted
+    monkeypatch.setattr(candidates._Links, "_predicted", lambda self, found, rated: scored.append(len(found)) or whole(self, found, rated))
+    links.best(np.arange(6), np.array([5.0, 5.0, 2.0, 2.0, 1.0, 1.0]), 1, 2, None)
+    assert sum(scored) < 200
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_dealt_join_splits_the_rows_of_one_key(spark, how):
     rows = spark.createDataFrame([(7 if i % 3 else i, i) for i in range(900)] + [(None, 1)], "k bigint, who bigint")
