@@ -223,6 +223,24 @@ def test_factor_neighbors_find_the_nearest(spark, monkeypatch):
     assert len(found & exact) >= 0.9 * len(exact)
 
 
+def test_only_the_nearest_movies_leave_a_bucket(spark, monkeypatch):
+    # a bucket is compared in several steps
+    monkeypatch.setattr(recommend, "COMPARED_AT_ONCE", 1000)
+    vectors = np.random.default_rng(3).normal(size=(151, 4))
+    vectors[20:40] = vectors[0]  # equally near movies: those with smaller ids are kept
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    key = ["alone" if i == 150 else "ab"[i % 2] for i in range(151)]
+    rows = [(i, v.tolist(), k) for i, (v, k) in enumerate(zip(vectors, key, strict=True))]
+    keyed = spark.createDataFrame(rows, "movie_id bigint, vec array<double>, key string")
+    got = recommend.nearest_in_buckets(keyed, 3).collect()
+    dot = [[functools.reduce(lambda s, xy: s + xy[0] * xy[1], zip(a, b, strict=True), 0.0) for _, b, _ in rows]
+           for _, a, _ in rows]
+    exact = {(i, j, dot[i][j]) for i in range(150)
+             for j in sorted((j for j in range(150) if j != i and key[j] == key[i]), key=lambda j: (-dot[i][j], j))[:3]}
+    assert len(got) == 3 * 150
+    assert {tuple(r) for r in got} == exact
+
+
 def test_taste_clusters_are_tighter_than_the_catalog(spark, monkeypatch):
     folder = sf_dir("sf0.01")
     factors = recommend.movie_factors(tables.ratings(spark, folder)).toPandas()
