@@ -133,8 +133,9 @@ class KeyedState:
         spark = rows.sparkSession
         done = [v for v in self._full.versions(spark) if v < batch_id]
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        # Few files a bucket, but a large bucket is written by several tasks.
         stages.write_attempt(rows.withColumns({"batch": F.lit(batch_id).cast("bigint"), "bucket": bucket})
-                             .repartition("bucket"), self._added.path(batch_id), ("bucket",))
+                             .hint("rebalance", "bucket"), self._added.path(batch_id), ("bucket",))
         own = len(done) % self.buckets
         added = self._stored(spark, self._added, batch_id).where(F.col("bucket") == own).drop("bucket")
         full = self.merge(self._rows(spark, done, own).unionByName(added))

@@ -134,3 +134,18 @@ def test_keyed_state_adds_up_and_rewrites_one_bucket(spark, buckets):
         assert len({os.path.basename(p) for p in glob.glob(f"{version}/*/bucket=*")}) == 1
     state.add(spark.createDataFrame(rows, "k bigint, n bigint"), 9)
     assert {r.k: r.n for r in state.read(spark).collect()} == want
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="corate-state-")
+    state = KeyedState(root, "k bigint, n bigint", ("k",), lambda d: d.groupBy("k").agg(F.sum("n").alias("n")), 2)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        state.add(spark.range(0, 200_000, 1, 8).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("n")), 0)
+    finally:
+        spark.conf.set(size, before)
+    for bucket in (0, 1):
+        assert len(glob.glob(f"{root}/added/*/*/bucket={bucket}/*.parquet")) > 1
+    assert state.read(spark).agg(F.count("k"), F.sum("n")).first() == (200_000, 200_000)
